@@ -45,12 +45,13 @@ def test_classify_rows_reasons(spark):
         [(1, "a"), (1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "d"), (3, "x"), (4, "z")],
         "id int, v string")
     parent = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), ("z",)], "v string")
-    got = sorted((r.id, r.v, r._reason) for r in
-                 m.classify_rows(df, "id", [("v", parent)]).collect())
+    order = lambda x: (x[0] is None, x[0] or 0, x[1], x[2] or "")
+    got = sorted(((r.id, r.v, r._reason) for r in
+                  m.classify_rows(df, "id", [("v", parent)]).collect()), key=order)
     assert got == sorted([(1, "a", None), (1, "a", "duplicate_row"), (1, "a", "duplicate_row"),
                           (2, "b", "conflicting_key"), (2, "c", "conflicting_key"),
                           (None, "d", "null_key"), (3, "x", "orphan_v"), (4, "z", None)],
-                         key=lambda x: (x[0] is None, x))
+                         key=order)
 
 
 def test_calendar_decisions(spark):

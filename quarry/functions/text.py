@@ -36,3 +36,49 @@ def norm_key(col: Column) -> Column:
 def title_word(col: Column) -> Column:
     """First letter upper-cased, the rest lower-cased."""
     return F.concat(F.upper(F.substr(col, F.lit(1), F.lit(1))), F.lower(F.substr(col, F.lit(2))))
+
+
+def strip_accents(col: Column) -> Column:
+    """Latin letters with diacritics replaced by their base letter.
+
+    The mapping is derived from Unicode decompositions of the Latin-1 and
+    Latin Extended-A/B blocks, so it runs as one native ``translate``.
+    """
+    return F.translate(col, _ACCENTED, _BASES)
+
+
+def _accent_table() -> tuple[str, str]:
+    import unicodedata
+    src, dst = [], []
+    for cp in range(0xC0, 0x250):
+        ch = chr(cp)
+        base = "".join(c for c in unicodedata.normalize("NFKD", ch)
+                       if not unicodedata.combining(c))
+        if len(base) == 1 and base != ch and base.isascii():
+            src.append(ch)
+            dst.append(base)
+    return "".join(src), "".join(dst)
+
+
+_ACCENTED, _BASES = _accent_table()
+
+
+def is_blank(col: Column) -> Column:
+    """True when the text holds only white space (or nothing)."""
+    return F.regexp_replace(col, UNICODE + r"\s", "") == ""
+
+
+def strip_all(col: Column) -> Column:
+    """Leading and trailing white space of any kind removed (``trim`` only
+    removes spaces)."""
+    return F.regexp_replace(col, UNICODE + r"^\s+|\s+$", "")
+
+
+def word_count(col: Column) -> Column:
+    """Number of white-space separated words."""
+    return F.size(F.filter(F.split(col, UNICODE + r"\s+"), lambda s: s != ""))
+
+
+def contains_any(text: Column, terms) -> Column:
+    """The terms (in the given order) that occur as substrings of ``text``."""
+    return F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: F.instr(text, t) > 0)

@@ -49,7 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from the session; the caller (cluster configuration or a test) must
     have set it.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -58,7 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_KEY} is not set; point it at a shared folder")
         # a local session has no cluster: its own disk is the shared folder
         root = tempfile.mkdtemp(prefix="quarry-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

@@ -128,3 +128,22 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = load(self.spark, self.root, name)
         return self._cache[name]
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None
+                ) -> DataFrame:
+    """The table as a file stream with its declared schema.
+
+    A table stored as a folder of files is streamed file by file; a table
+    stored as one file is picked out of ``root`` with a file-name filter.
+    ``max_files`` bounds the files per micro-batch.
+    """
+    path = table_path(root, name)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if fs.getFileStatus(jvm_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

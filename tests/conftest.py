@@ -27,10 +27,11 @@ def data_root(sf: str = "sf0.01") -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="quarry-test-")
     session = build_session("quarry-tests", master="local[8]", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
-    session.sparkContext.setCheckpointDir(scratch)
+                            extra={"spark.driver.memory": "8g",
+                                   "spark.checkpoint.dir": scratch})
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(
+            session.sparkContext.getConf().get("spark.checkpoint.dir", scratch))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

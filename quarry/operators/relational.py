@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quarry.session import cut_lineage
 
 AUDIT_COLUMNS = ["table_name", "column_name", "check", "bad_rows"]
 
@@ -98,3 +103,85 @@ def band(col: Column, bounds: Sequence[tuple[float, str]], default: str) -> Colu
     for lower, label in bounds:
         expr = F.when(col >= lower, label) if expr is None else expr.when(col >= lower, label)
     return expr.otherwise(default) if expr is not None else F.lit(default)
+
+
+def row_number_within(df: DataFrame, group: str, order: Sequence[str],
+                      out: str = "_rn") -> DataFrame:
+    """``out`` = 1, 2, ... within each value of ``group`` in ``order``.
+
+    Equivalent to ``row_number() OVER (PARTITION BY group ORDER BY order)``
+    without sending a whole group to one task: rows are range-partitioned on
+    ``(group, order)`` and checkpointed, each partition counts its rows per
+    group (a table of partitions × groups, meant for few groups such as class
+    labels), and one ``mapInPandas`` pass numbers the rows from those
+    offsets.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n, group, *order)
+                         .sortWithinPartitions(group, *order)
+                         .withColumn("_pid", F.spark_partition_id()))
+    counts = ranged.groupBy("_pid", group).count().collect()
+    offsets: dict[tuple, int] = {}
+    running: dict = {}
+    for r in sorted(counts, key=lambda r: r["_pid"]):
+        g = r[group]
+        offsets[(r["_pid"], g)] = running.get(g, 0)
+        running[g] = running.get(g, 0) + r["count"]
+    schema = T.StructType([f for f in ranged.schema.fields if f.name != "_pid"]
+                          + [T.StructField(out, T.LongType())])
+
+    def number(batches):
+        seen: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.drop(columns=["_pid"]).assign(**{out: pd.Series([], dtype="int64")})
+                continue
+            pid = int(pdf["_pid"].iloc[0])
+            groups = pdf[group].tolist()
+            nums = []
+            for g in groups:
+                key = None if g is None or (isinstance(g, float) and math.isnan(g)) else g
+                seen[key] = seen.get(key, 0) + 1
+                nums.append(offsets.get((pid, key), 0) + seen[key])
+            yield pdf.drop(columns=["_pid"]).assign(**{out: nums})
+
+    return ranged.mapInPandas(number, schema=schema)
+
+
+def total_before(df: DataFrame, order: Sequence[str], value: str,
+                 out: str = "_before") -> DataFrame:
+    """``out`` = sum of ``value`` over all rows strictly earlier in ``order``
+    (a global prefix sum).
+
+    Rows are range-partitioned on ``order`` and checkpointed; per-partition
+    totals (one row per partition) give each partition its starting offset
+    and one ``mapInPandas`` pass finishes the scan, so no task ever holds
+    more than its own range.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("_pid", F.spark_partition_id()))
+    totals = {r["_pid"]: r["t"] for r in
+              ranged.groupBy("_pid").agg(F.sum(value).alias("t")).collect()}
+    offsets, running = {}, 0
+    for pid in sorted(totals):
+        offsets[pid] = running
+        running += totals[pid] or 0
+    schema = T.StructType([f for f in ranged.schema.fields if f.name != "_pid"]
+                          + [T.StructField(out, T.DoubleType())])
+
+    def scan(batches):
+        acc = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if acc is None:
+                acc = float(offsets.get(int(pdf["_pid"].iloc[0]), 0))
+            vals = pdf[value].fillna(0).astype("float64")
+            before = vals.cumsum().shift(1, fill_value=0.0) + acc
+            acc += float(vals.sum())
+            yield pdf.drop(columns=["_pid"]).assign(**{out: before})
+
+    return ranged.mapInPandas(scan, schema=schema)

@@ -139,7 +139,8 @@ def random_forest(trees: int = 100, max_depth: int = 10, bootstrap: bool = True,
                   seed: int = SEED) -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=trees,
                                   maxDepth=max_depth, bootstrap=bootstrap, seed=seed,
-                                  featureSubsetStrategy="sqrt")
+                                  featureSubsetStrategy="sqrt", maxMemoryInMB=1024,
+                                  cacheNodeIds=True)
 
 
 def mlp(n_features: int, hidden: Sequence[int] = (64, 32)) -> MultilayerPerceptronClassifier:
@@ -150,7 +151,7 @@ def mlp(n_features: int, hidden: Sequence[int] = (64, 32)) -> MultilayerPerceptr
 
 def linear_svc(n_train: int, c: float) -> LinearSVC:
     return LinearSVC(featuresCol="vec", labelCol="label", regParam=1.0 / (c * n_train),
-                     maxIter=200, standardization=False)
+                     maxIter=100, tol=1e-4, standardization=False)
 
 
 def binarize(df: DataFrame, col: str = "features", out: str = "bin") -> DataFrame:
@@ -194,7 +195,8 @@ def linear_regression(reg: float = 0.0, l1: float = 0.0) -> LinearRegression:
 
 def forest_regressor(trees: int = 100) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol="vec", labelCol="label", numTrees=trees,
-                                 featureSubsetStrategy="all", maxDepth=10, seed=SEED)
+                                 featureSubsetStrategy="all", maxDepth=10, seed=SEED,
+                                 maxMemoryInMB=1024, cacheNodeIds=True)
 
 
 def save_model(model, path: str) -> str:

@@ -26,7 +26,7 @@ from quarry.operators import models as m
 from quarry.operators import vectors
 from quarry.operators.prep import split_label, stratified_split
 from quarry.plans import sales
-from quarry.session import cut_lineage, work_path
+from quarry.session import cut_lineage, right_size, work_path
 from quarry.sources import files
 from quarry.sources.tables import Tables
 
@@ -121,7 +121,7 @@ def churn_data(spark: SparkSession, root: str) -> ChurnData:
     train = m.stratified_folds(prepared.where(F.col("split") == "train"), "customer_id",
                                "label", 5, SEED)
     test = prepared.where(F.col("split") == "test").withColumn("fold", F.lit(-1))
-    return ChurnData(prep, cut_lineage(train.unionByName(test)))
+    return ChurnData(prep, right_size(cut_lineage(train.unionByName(test))).cache())
 
 
 def _scored(pred: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from quarry.operators import evaluation as ev
 from quarry.operators import models as m
 from quarry.operators.prep import hash_fraction, split_label
 from quarry.operators.stats import _by
-from quarry.session import cut_lineage, work_path
+from quarry.session import cut_lineage, right_size, work_path
 from quarry.sources import files
 from quarry.sources.tables import Tables
 
@@ -43,7 +43,7 @@ class PriceData:
         rows = cut_lineage(price_rows(Tables(spark, root)))
         train = rows.where(F.col("split") == "train")
         self.prep = m.Preparation.fit(train, NUMERIC, "category", scale=False, drop_first=True)
-        self.rows = cut_lineage(self.prep.apply(rows))
+        self.rows = right_size(cut_lineage(self.prep.apply(rows))).cache()
         self.n_train = train.count()
         self.label_sd = train.agg(F.stddev_pop("label")).first()[0] or 1.0
 
@@ -163,7 +163,7 @@ def price_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Fit linear, ridge, lasso, principal-component and forest price models
     (encodings refitted inside each training fold), rank them by test R² and
     save the best fitted pipeline."""
-    rows = cut_lineage(price_rows(Tables(spark, root)))
+    rows = right_size(cut_lineage(price_rows(Tables(spark, root)))).cache()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     n_train = train.count()

@@ -79,3 +79,15 @@ def cut_lineage(df, spark: SparkSession | None = None):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def right_size(df, rows_per_partition: int = 200_000):
+    """Coalesce a table to about ``rows_per_partition`` rows per partition.
+
+    Iterative learners launch one job per pass over their input; on a small
+    table most of a pass is task start-up, so fewer partitions make each
+    pass cheaper, while a large table keeps one partition per slice of rows.
+    """
+    n = df.count()
+    want = max(1, -(-n // rows_per_partition))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df

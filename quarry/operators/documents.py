@@ -124,18 +124,26 @@ def contacts(text: Column) -> tuple[Column, Column]:
     return email, phone
 
 
-def _term_pattern(term: str, boundary: str, case_insensitive: bool) -> str:
-    flags = "(?i)" if case_insensitive else ""
-    return f"{flags}(?<!{boundary}){re.escape(term)}(?!{boundary})"
-
-
 def match_terms(text: Column, terms: Sequence[str], boundary: str,
                 case_sensitive: Sequence[str] = ()) -> Column:
     """Sorted distinct terms found in ``text`` with ``boundary`` (a character
-    class) neither directly before nor after the match."""
-    found = [F.when(text.rlike(_term_pattern(t, boundary, t not in case_sensitive)), F.lit(t))
-             for t in terms]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*found))))
+    class) neither directly before nor after the match.
+
+    All terms go into one alternation (longest first, so a term that is a
+    prefix of another is tried after it), and the text is scanned once;
+    each match is mapped back to the term's own spelling.
+    """
+    insensitive = sorted((t for t in terms if t not in case_sensitive), key=len, reverse=True)
+    sensitive = sorted((t for t in terms if t in case_sensitive), key=len, reverse=True)
+    parts = []
+    if insensitive:
+        parts.append("(?i:" + "|".join(re.escape(t) for t in insensitive) + ")")
+    parts += [re.escape(t) for t in sensitive]
+    pattern = f"(?<!{boundary})(?:{'|'.join(parts)})(?!{boundary})"
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    spelling = F.create_map(*[x for t in terms for x in (F.lit(t.lower()), F.lit(t))])
+    canon = F.transform(found, lambda w: spelling[F.lower(w)])
+    return F.array_sort(F.array_distinct(F.filter(canon, lambda w: w.isNotNull())))
 
 
 def skills(text: Column, terms: Sequence[str] = SKILL_TERMS) -> Column:

@@ -80,5 +80,8 @@ def word_count(col: Column) -> Column:
 
 
 def contains_any(text: Column, terms) -> Column:
-    """The terms (in the given order) that occur as substrings of ``text``."""
-    return F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: F.instr(text, t) > 0)
+    """The terms (in the given order) that occur as substrings of ``text``.
+
+    Written without a lambda so that ``text`` (often ``lower(...)`` of a long
+    document) is a common subexpression evaluated once per row."""
+    return F.array_compact(F.array(*[F.when(F.instr(text, t) > 0, F.lit(t)) for t in terms]))

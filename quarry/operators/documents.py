@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import (UNICODE, is_blank, lines_array, strip_all, title_word,
+from quarry.functions.text import (is_blank, lines_array, strip_all, title_word,
                                    word_count, word_tokens)
 
 # Default skill dictionary, matched case-insensitively as whole terms.

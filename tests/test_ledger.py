@@ -3,7 +3,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators import ledger
 from quarry.plans import ledger_jobs as lj
@@ -154,4 +153,3 @@ def test_snapshot_defaults(spark, tmp_path):
                                 "accepted long, rejected long")
     lj.save_snapshot(bal, str(tmp_path / "again"))
     assert rows_of(lj.load_snapshot(spark, str(tmp_path / "again"))) == [(1, 5, 2)]
-    assert F is not None

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import marketplace as m
 from quarry.plans import marketplace_sql as q

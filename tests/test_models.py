@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import churn, preparation, pricing, segments, text_models
 from quarry.plans import preparation_sql as q
@@ -243,4 +242,3 @@ def test_impute_by_model_beats_majority(spark, root):
     cats = {r[0] for r in spark.read.parquet(f"{root}/product_catalog.parquet")
             .select("category_id").distinct().collect() if r[0] is not None}
     assert set(out.category_id) <= cats
-    assert F is not None

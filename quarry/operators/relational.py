@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,3 +185,95 @@ def total_before(df: DataFrame, order: Sequence[str], value: str,
             yield pdf.drop(columns=["_pid"]).assign(**{out: before})
 
     return ranged.mapInPandas(scan, schema=schema)
+
+
+def join_theta(left: DataFrame, right: DataFrame, keys: Sequence[str], cond: Column,
+               how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` plus a residual condition (for example a hire
+    date before the manager's).  The equality keeps it a hash or sort-merge
+    join; only the residual is checked per matching pair."""
+    eq = None
+    for k in keys:
+        c = left[k] == right[k]
+        eq = c if eq is None else eq & c
+    return left.join(right, eq & cond if eq is not None else cond, how)
+
+
+def semi_join(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` with a match in ``other`` (``IN (subquery)``), each once."""
+    return df.join(other.select(*on), list(on), "left_semi")
+
+
+def anti_join(df: DataFrame, other: DataFrame, on: str, null_aware: bool = False) -> DataFrame:
+    """Rows of ``df`` without a match.  ``null_aware`` gives SQL ``NOT IN``:
+    no rows at all when ``other`` holds a NULL key."""
+    out = df.join(other.select(on), on, "left_anti")
+    if not null_aware:
+        return out
+    has_null = other.where(F.col(on).isNull()).limit(1).count() > 0
+    return out.limit(0) if has_null else out.where(F.col(on).isNotNull())
+
+
+def filter_vs_aggregate(df: DataFrame, col: str, agg: str = "avg", op: str = ">") -> DataFrame:
+    """Rows compared with one aggregate of their own column (a scalar
+    subquery): above the mean, at the minimum, and so on."""
+    value = df.agg(getattr(F, agg)(F.col(col))).first()[0]
+    ops = {">": F.col(col) > value, ">=": F.col(col) >= value, "=": F.col(col) == value,
+           "!=": F.col(col) != value, "<": F.col(col) < value, "<=": F.col(col) <= value}
+    return df.where(ops[op])
+
+
+def share_of_total(df: DataFrame, by: Sequence[str], value: str, base_total,
+                   out: str = "pct") -> DataFrame:
+    """Group total of ``value`` and its percentage of ``base_total`` (a
+    number computed over the unjoined base table)."""
+    return (df.groupBy(*by).agg(F.sum(value).alias("total"))
+            .withColumn(out, F.try_divide(F.col("total").cast("double") * 100.0,
+                                          F.lit(base_total).cast("double"))))
+
+
+def with_previous(df: DataFrame, order: str, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Adds the previous row's value and the change from it (NULL first)."""
+    w = Window.partitionBy(*by).orderBy(order) if by else Window.orderBy(order)
+    prev = F.lag(value).over(w)
+    return df.withColumn(f"prev_{value}", prev).withColumn(f"{value}_change",
+                                                           F.col(value) - prev)
+
+
+def best_per_group(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Rows holding their group's highest ``value``, ties kept.  A group
+    maximum joined back, so no group is sorted."""
+    best = df.groupBy(*by).agg(F.max(value).alias("_best"))
+    return df.join(best, list(by)).where(F.col(value) == F.col("_best")).drop("_best")
+
+
+def dense_top_n(df: DataFrame, by: Sequence[str], value: str, n: int) -> DataFrame:
+    """Rows at the n highest distinct values per group (possibly more than n
+    rows); Spark plans the rank filter as a per-group limit before the
+    window."""
+    w = Window.partitionBy(*by).orderBy(F.col(value).desc())
+    return df.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= n)
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first k rows in ``order``; planned as a bounded per-partition heap
+    (``TakeOrderedAndProject``)."""
+    return df.orderBy(*order).limit(k)
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out
+
+
+def union_distinct(*dfs: DataFrame) -> DataFrame:
+    return union_all(*dfs).distinct()
+
+
+def backfill(df: DataFrame, renames: Mapping[str, str], derived: Mapping[str, Column]
+             ) -> DataFrame:
+    """Renamed columns plus derived ones computed on every row (a new table
+    rather than an in-place update)."""
+    return df.withColumnsRenamed(dict(renames)).withColumns(dict(derived))

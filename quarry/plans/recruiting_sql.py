@@ -174,3 +174,30 @@ SELECT r.session_id, r.role, COALESCE(p.passed, 0) AS passed,
             THEN 'selected' ELSE 'rejected' END AS outcome
 FROM roles r LEFT JOIN p ON r.session_id = p.session_id LEFT JOIN sz ON sz.role = r.role
 """
+
+TEXT_STATISTICS_SQL = _LINES.replace("FROM l WHERE len(ls) > 0", "FROM l") + f"""
+, n AS (SELECT doc_id, CAST(len(ls) AS INTEGER) AS n_lines FROM l),
+t AS (SELECT doc_id, {_TOKENS.format(t='text')} AS toks,
+             CAST(length(text) AS INTEGER) AS n_chars,
+             CAST((length(text) - length(replace(text, 'python', ''))) / 6 AS INTEGER)
+               AS needle_count
+      FROM resumes)
+SELECT t.doc_id, t.n_chars, n.n_lines, t.needle_count,
+       CASE WHEN len(toks) = 0 THEN NULL
+            ELSE list_reduce(toks, lambda a, b: CASE WHEN length(b) > length(a) THEN b ELSE a END)
+       END AS longest_word
+FROM t JOIN n ON t.doc_id = n.doc_id
+"""
+
+DOC_NORMALIZE_SQL = r"""
+WITH s AS (SELECT doc_id, string_split(text, chr(10)) AS p FROM resumes),
+l AS (SELECT doc_id, CASE WHEN p[len(p)] = '' THEN p[1:len(p) - 1] ELSE p END AS ls FROM s)
+SELECT doc_id, array_to_string(list_transform(ls, lambda line:
+         regexp_replace(array_to_string(list_transform(
+           regexp_split_to_array(regexp_replace(line, '\r$', ''), '[ \t]{2,}'),
+           lambda part: CASE WHEN regexp_matches(part, '^\S( \S)+$')
+                             THEN upper(substr(replace(part, ' ', ''), 1, 1))
+                                  || lower(substr(replace(part, ' ', ''), 2))
+                             ELSE part END), ' '), '^\s+|\s+$', '', 'g')), chr(10)) AS text
+FROM l
+"""

@@ -28,6 +28,8 @@ CASES = [
     (r.vector_top_k, q.VECTOR_TOP_K_SQL),
     (r.answer_score, q.ANSWER_SCORE_SQL),
     (r.session_outcome, q.SESSION_OUTCOME_SQL),
+    (r.text_statistics, q.TEXT_STATISTICS_SQL),
+    (r.doc_normalize, q.DOC_NORMALIZE_SQL),
 ]
 
 

@@ -277,3 +277,12 @@ def backfill(df: DataFrame, renames: Mapping[str, str], derived: Mapping[str, Co
     """Renamed columns plus derived ones computed on every row (a new table
     rather than an in-place update)."""
     return df.withColumnsRenamed(dict(renames)).withColumns(dict(derived))
+
+
+def select_by_type(df: DataFrame, kind: str = "numeric") -> DataFrame:
+    """The numeric or the categorical (string and boolean) columns."""
+    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+               T.DecimalType)
+    categorical = (T.StringType, T.BooleanType)
+    want = numeric if kind == "numeric" else categorical
+    return df.select(*[f"`{f.name}`" for f in df.schema.fields if isinstance(f.dataType, want)])

@@ -36,3 +36,19 @@ def test_csv_inferred(spark, tmp_path):
     df = files.csv_load_inferred(spark, str(path))
     assert dict(df.dtypes)["id"] == "int" and dict(df.dtypes)["amount"] == "double"
     assert df.where(F.col("id") == 1).first().name == "a, b"
+
+
+def test_question_bank_json(spark, tmp_path):
+    # a made-up question bank for the test
+    (tmp_path / "bank.json").write_text(
+        '{"ml engineer": [{"question": "q0", "answer": "a0", "keywords": ["k"]},\n'
+        ' {"question": "q1", "answer": "a1", "keywords": []}], "empty role": []}')
+    rows = sorted(tuple(r) for r in files.question_bank_json(spark, str(tmp_path)).collect())
+    assert rows == [("ml engineer", 0, "q0", "a0", ["k"]), ("ml engineer", 1, "q1", "a1", [])]
+
+
+def test_select_by_type(spark):
+    from quarry.operators.relational import select_by_type
+    df = spark.createDataFrame([(1, "a", 2.0, True)], "i int, s string, d double, b boolean")
+    assert select_by_type(df, "numeric").columns == ["i", "d"]
+    assert select_by_type(df, "categorical").columns == ["s", "b"]

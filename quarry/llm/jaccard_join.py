@@ -3,16 +3,16 @@
 Every text is the set of its word shingles.  All sets are sorted by one
 global order, rare shingles first.  If two sets are similar enough, their
 first elements, as many as could be missing from the other set plus ``k``,
-have at least ``k`` elements in common.  With ``k = 1`` the prefix is short,
-but one shared shingle makes a candidate; a document whose prefix holds
+have at least ``k`` elements in common.  A small ``k`` keeps the prefix short,
+but few shared shingles then make a candidate; a document whose prefix holds
 frequent shingles lengthens it and in return asks for more shared shingles.
 A pair needs the smaller number of its two documents.  Candidates are then
 verified on the whole sets.
 
 Documents with equal sets count as one, so copies are never paired.  Groups
-of near copies are first linked in chains of neighbours; all other pairs of a
-group are looked at only where the chains leave its members unconnected, so
-every pair that could join two components is verified.
+of near copies are first linked in chains of neighbours, in several orders;
+all other pairs of a group are looked at only where the chains leave its
+members unconnected, so every pair that could join two components is verified.
 
 Texts without words are empty sets and are linked with nothing.
 """
@@ -34,7 +34,8 @@ from quarry.llm.components import components
 COUNTER_BITS = 22  # shingle frequencies are kept in so many hashed counters
 SEGMENT_BITS = 16
 COSTLY = 200  # shared postings from which a prefix is lengthened
-MOST_SHARED = 4
+LEAST_SHARED, MOST_SHARED = 3, 8
+CHAIN_TURNS = 3
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -120,8 +121,8 @@ def set_prefix(found: np.ndarray, classes: np.ndarray, usual: float, percent: in
     order = np.argsort((frequency.astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8)))
     spare = n - -(-percent * n // 100)  # elements that a similar set may lack
     extra = np.maximum(0, 2.0 ** (frequency[order] / 4) - 1.5 * usual)
-    shared = 1
-    while shared < MOST_SHARED and spare + shared < n and extra[:spare + shared].sum() > COSTLY * 2 ** shared:
+    shared = min(LEAST_SHARED, n - spare)
+    while shared < MOST_SHARED and spare + shared < n and extra[:spare + shared].sum() > COSTLY * 2 ** (shared - LEAST_SHARED):
         shared += 1
     return found[order[:spare + shared]], shared
 
@@ -164,7 +165,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Classes of documents linked by a Jaccard index of ``percent`` or more.
+    """Classes of documents linked by a Jaccard index of ``percent`` (over 67) or more.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
     reachable by links, one row per input row.  Null counts as no text; null
@@ -178,10 +179,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     by_token = Window.partitionBy("token").orderBy("n", "id")
     shared = staged(first.select("id", "n", "shared", F.explode("prefix").alias("token"))
                     .withColumn("before", F.lag("id").over(by_token)).withColumn("after", F.lead("id").over(by_token))
-                    .filter("before is not null or after is not null").drop("after"), "shared")
-
-    # whole sets, only of documents that share a prefix shingle with another
-    wanted = first.join(shared.select("id").distinct(), "id", "left_semi").select("id", "first", "set_id")
+                    .filter("before is not null or after is not null").drop("before", "after"), "shared")
+
+    # whole sets, only of documents that share enough of their prefix with others
+    enough = F.least(F.lit(LEAST_SHARED), "shared")
+    able = shared.groupBy("id").agg(F.count(F.lit(1)).alias("common"), F.first(enough).alias("enough")).filter(
+        "common >= enough")
+    shared = staged(shared.join(able.select("id"), "id", "left_semi"), "able")
+    wanted = first.join(able.select("id"), "id", "left_semi").select("id", "first", "set_id")
     missing = F.lit(-(1 << 63))
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,24 +197,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), missing).alias("first"), "text")
     sets = staged(texts.join(wanted.withColumn("first", F.coalesce("first", missing)), "first")
-                  .select("id", "set_id", "text").mapInPandas(whole, "id long, found binary")
-                  .dropDuplicates(["id"]), "whole")
-
-    chains = staged(shared.filter("before is not null").select(F.col("before").alias("a"), F.col("id").alias("b"))
-                    .distinct(), "chains")
-    links = staged(_verified(chains, sets, percent), "links")
-    grouped = components(links)
-
-    known = shared.join(grouped, "id", "left").select(
-        "token", "id", "n", "shared", F.coalesce("component", "id").alias("component"))
-    known = staged(known, "known")
+                  .select("id", "set_id", "text").mapInPandas(whole, "id long, found binary"), "whole")
+
+    links = tried = None
+    known = shared.withColumn("component", F.col("id"))
+    for turn in range(CHAIN_TURNS):
+        by_turn = Window.partitionBy("token").orderBy(F.xxhash64("id", F.lit(turn)) if turn else F.col("n"), "id")
+        chained = known.withColumn("next", F.lead(F.struct("id", "component")).over(by_turn)).filter(
+            "next.component <> component")
+        chains = staged(chained.groupBy(F.least("id", "next.id").alias("a"), F.greatest("id", "next.id").alias("b"))
+                        .agg(F.count(F.lit(1)).alias("common"), F.first(enough).alias("enough"))
+                        .filter("common >= enough or common > 1").select("a", "b"), "chains")
+        new = staged(_verified(chains, sets, percent), "links")
+        links, tried = (new, chains) if links is None else (links.union(new), tried.union(chains))
+        grouped = components(links)
+        known = staged(shared.join(grouped, "id", "left").select(
+            "token", "id", "n", "shared", F.coalesce("component", "id").alias("component")), "known")
     a, b = (known.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "shared", "component")]) for s in "ab")
     rest = (a.join(b, "token").filter((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
                                       & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
             .agg(F.count(F.lit(1)).alias("common"), F.first(F.least("shared_a", "shared_b")).alias("needed"))
             .filter("common >= needed").select("a", "b"))
-    tried = chains.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = staged(_verified(staged(rest.join(tried, ["a", "b"], "left_anti"), "rest"), sets, percent), "links")
     final = grouped if more.isEmpty() else components(links.union(more))
 

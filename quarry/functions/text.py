@@ -18,7 +18,7 @@ def lines_array(text: Column) -> Column:
     pieces = F.split(text, "\n", -1)
     n = F.size(pieces)
     trimmed = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, n - 1)).otherwise(pieces)
-    return F.transform(trimmed, lambda s: F.regexp_replace(s, "\r$", ""))
+    return F.transform(trimmed, lambda s: F.regexp_replace(s, r"\r\z", ""))
 
 
 def word_tokens(text: Column) -> Column:

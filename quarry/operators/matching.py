@@ -29,13 +29,6 @@ KEYWORD_TERMS = (
     "testing",
 )
 
-# Bonus vocabularies of the match score, each tested as a lower-case substring:
-# section names (2 points each), depth words (1 point each) and core
-# technologies (1.5 points each); the bonus is capped at 15.
-SECTION_WORDS = ("experience", "skills", "education", "projects", "certifications")
-DEPTH_WORDS = ("years", "experience", "proficient", "expert", "advanced", "senior")
-CORE_TERMS = ("python", "django", "react", "sql", "git", "docker")
-
 # Weights of the three similarities in the base score.
 WEIGHT_TFIDF, WEIGHT_EMBED, WEIGHT_KEYWORD = 0.3, 0.4, 0.3
 BONUS_CAP = 15.0
@@ -131,19 +124,21 @@ def cosine(u: Column, v: Column, eps: float = 0.0) -> Column:
     return F.when(den > 0, dot(u, v) / den).when(den.isNotNull(), F.lit(0.0))
 
 
-def bonus(text: Column) -> Column:
-    low = F.lower(text)
-    raw = (2.0 * F.size(contains_any(low, SECTION_WORDS))
-           + 1.0 * F.size(contains_any(low, DEPTH_WORDS))
-           + 1.5 * F.size(contains_any(low, CORE_TERMS)))
-    return F.least(raw, F.lit(BONUS_CAP))
+def bonus(text: Column, description: Column, terms: Sequence[str] = KEYWORD_TERMS) -> Column:
+    """``BONUS_CAP`` times the share of the role's known terms that the text
+    covers.  Unlike the Jaccard index it doesn't hold further skills against a
+    candidate; a role without known terms gives no bonus."""
+    asked = contains_any(F.lower(description), terms)
+    covered = F.array_intersect(asked, contains_any(F.lower(text), terms))
+    return F.when(F.size(asked) > 0, BONUS_CAP * F.size(covered) / F.size(asked)).otherwise(F.lit(0.0))
 
 
-def match_score(tfidf: Column, embed: Column, jaccard: Column, text: Column) -> Column:
+def match_score(tfidf: Column, embed: Column, jaccard: Column, text: Column,
+                description: Column) -> Column:
     """``struct(score, base, bonus)``: base = 100·(0.3·tfidf + 0.4·embed +
     0.3·jaccard); score = min(100, base + bonus), rounded to 2 places."""
     base = 100.0 * (WEIGHT_TFIDF * tfidf + WEIGHT_EMBED * embed + WEIGHT_KEYWORD * jaccard)
-    b = bonus(text)
+    b = bonus(text, description)
     return F.struct(F.round(F.least(base + b, F.lit(100.0)), 2).alias("score"),
                     F.round(base, 2).alias("base"), F.round(b, 2).alias("bonus"))
 
@@ -163,18 +158,17 @@ def _escape_html(col: Column) -> Column:
 
 def invitation(name: Column, role: Column, score: Column) -> tuple[Column, Column, Column]:
     """(subject, plain text, HTML) of an interview invitation."""
-    pretty_role = F.initcap(role)
     s = F.format_number(score, 2)
-    subject = F.concat(F.lit("Interview invitation: "), pretty_role)
+    subject = F.concat(F.lit("Interview invitation: "), role)
     text = F.format_string(
         "Dear %s,\n\nThank you for applying for the %s position. Your profile scored %s "
         "against the role, and we would like to invite you to an interview.\n\n"
-        "Kind regards,\nThe hiring team", name, pretty_role, s)
+        "Kind regards,\nThe hiring team", name, role, s)
     html = F.format_string(
         "<p>Dear %s,</p><p>Thank you for applying for the <b>%s</b> position. Your profile "
         "scored <b>%s</b> against the role, and we would like to invite you to an "
         "interview.</p><p>Kind regards,<br>The hiring team</p>",
-        _escape_html(name), _escape_html(pretty_role), s)
+        _escape_html(name), _escape_html(role), s)
     return subject, text, html
 
 

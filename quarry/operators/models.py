@@ -172,10 +172,12 @@ def accuracy_cv(estimator, grid, train: DataFrame, folds: int = 5,
     return model.bestModel, list(model.avgMetrics)
 
 
-def r2_cv(estimator, grid, train: DataFrame, folds: int = 3, parallelism: int = 4) -> tuple:
+def r2_cv(estimator, grid, train: DataFrame, folds: int = 3) -> tuple:
+    """Cross-validated R² over a param grid, one fit at a time: linear fits are
+    quick, and concurrent ones share the session's job properties."""
     ev = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=ev,
-                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=SEED)
+                        numFolds=folds, foldCol="fold", parallelism=1, seed=SEED)
     model = cv.fit(train)
     return model.bestModel, list(model.avgMetrics)
 

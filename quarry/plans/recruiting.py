@@ -90,10 +90,10 @@ def doc_parse(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ matching
 
-def targets(spark: SparkSession, root: str) -> DataFrame:
-    """Each résumé with its role (default for unknown roles) and description."""
+def targets(spark: SparkSession, root: str, source: str = "resumes") -> DataFrame:
+    """Each document of ``source`` with its role (default for unknown roles) and description."""
     t = Tables(spark, root)
-    return matching.attach_targets(t.resumes, t.job_roles, "target_role", "role", DEFAULT_ROLE)
+    return matching.attach_targets(getattr(t, source), t.job_roles, "target_role", "role", DEFAULT_ROLE)
 
 
 def target_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -109,14 +109,14 @@ def keyword_jaccard(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", matching.keyword_jaccard(F.col("text"), F.col("description")).alias("jaccard"))
 
 
-def match_scores(spark: SparkSession, root: str) -> DataFrame:
+def match_scores(spark: SparkSession, root: str, source: str = "resumes") -> DataFrame:
     """Per résumé: the three similarities to its role and the weighted score.
 
     Embeddings come from :func:`batch_infer` with the hashing embedder; the
     role descriptions are embedded once (there are few) and joined, not
     re-embedded per résumé.
     """
-    pairs = targets(spark, root)
+    pairs = targets(spark, root, source)
     tfidf = matching.pair_tfidf_similarity(pairs, "doc_id", "text", "description")
     roles = (pairs.select("role", "description").distinct()
              .withColumn("role_vec", batch_infer(F.col("description"), hashing_embedder,
@@ -131,7 +131,7 @@ def match_scores(spark: SparkSession, root: str) -> DataFrame:
               .withColumn("jaccard", matching.keyword_jaccard(F.col("text"),
                                                               F.col("description"))))
     m = matching.match_score(F.col("similarity"), F.col("embedding_cosine"), F.col("jaccard"),
-                             F.col("text"))
+                             F.col("text"), F.col("description"))
     return scored.select("doc_id", "role", m["score"].alias("score"),
                          F.round("similarity", 4).alias("tfidf"),
                          F.round("embedding_cosine", 4).alias("embedding"),
@@ -143,10 +143,10 @@ def match_score(spark: SparkSession, root: str) -> DataFrame:
     return match_scores(spark, root)
 
 
-def shortlist_table(spark: SparkSession, root: str) -> DataFrame:
-    scores = match_scores(spark, root)
+def shortlist_table(spark: SparkSession, root: str, source: str = "resumes") -> DataFrame:
+    scores = match_scores(spark, root, source)
     email, _ = docs.contacts(F.col("text"))
-    r = _resumes(spark, root).select("doc_id", "file_name", "text", email.alias("email"))
+    r = getattr(Tables(spark, root), source).select("doc_id", "file_name", "text", email.alias("email"))
     joined = scores.join(r, "doc_id")
     return joined.select("doc_id", "role", "file_name", "text", "email",
                          F.round("score", 2).alias("score"),
@@ -168,8 +168,12 @@ def outbox(shortlisted: DataFrame) -> DataFrame:
 
 
 def notification_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """Render invitations and write them to an outbox table; nothing is sent."""
-    path = files.table_sink(outbox(shortlist_table(spark, root)), work_path(spark, "outbox"))
+    """Render invitations to the authors of résumés and applications and write
+    them to an outbox table; nothing is sent."""
+    resumes, applications = (
+        outbox(shortlist_table(spark, root, source)).select(F.lit(source).alias("source"), "*")
+        for source in ("resumes", "applications"))
+    path = files.table_sink(resumes.union(applications), work_path(spark, "outbox"))
     return spark.read.parquet(path)
 
 
@@ -234,11 +238,12 @@ def context_assemble(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
            .select("doc_id", F.array_join(F.col("_top.chunk"), "\n---\n").alias("context")))
     scores = match_scores(spark, root).select("doc_id", "score")
     ev = t.interview_events
-    sessions = (ev.where(F.col("kind") == "start").select("session_id", "doc_id").distinct())
+    sessions = (ev.where(F.col("kind") == "start").groupBy("session_id")
+                .agg(F.min("doc_id").alias("doc_id"), F.min("ts").alias("started")))
     bank = matching.question_bank(t.job_roles)
     outcomes = matching.session_outcomes(matching.answer_scores(ev, bank), ev, bank)
     interview = (sessions.join(outcomes, "session_id")
-                 .groupBy("doc_id").agg(F.max(F.struct("ratio", "outcome")).alias("_o"))
+                 .groupBy("doc_id").agg(F.max(F.struct("started", "session_id", "outcome")).alias("_o"))
                  .select("doc_id", F.col("_o.outcome").alias("interview_outcome")))
     name = docs.candidate_name(F.col("text"), F.col("file_name"))
     facts = (pairs.select("doc_id", "role", name.alias("name"))

@@ -8,7 +8,7 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IDF, IndexToString, StringIndexer, Word2Vec
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,11 +109,12 @@ def text_classify(spark: SparkSession, root: str) -> DataFrame:
     train, test = docs.where(side == "train"), docs.where(side == "test")
     idx = StringIndexer(inputCol="role", outputCol="label", stringOrderType="alphabetAsc",
                         handleInvalid="keep")
-    cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=20000, minDF=2.0)
+    # hashed terms keep every word without a vocabulary on the driver
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 15)
     idf = IDF(inputCol="tf", outputCol="vec")
     lr = LogisticRegression(featuresCol="vec", labelCol="label", family="multinomial",
                             regParam=0.01, maxIter=200)
-    model = Pipeline(stages=[idx, cv, idf, lr]).fit(train)
+    model = Pipeline(stages=[idx, tf, idf, lr]).fit(train)
     back = IndexToString(inputCol="prediction", outputCol="predicted_role",
                          labels=model.stages[0].labels)
     scored = back.transform(model.transform(test))

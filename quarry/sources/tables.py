@@ -54,6 +54,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "resumes": _schema(("doc_id", T.LongType()), ("file_name", T.StringType()),
                        ("uploaded_at", TS), ("target_role", T.StringType()),
                        ("text", T.StringType())),
+    "applications": _schema(("doc_id", T.LongType()), ("file_name", T.StringType()),
+                            ("uploaded_at", TS), ("target_role", T.StringType()),
+                            ("text", T.StringType())),
     "job_roles": _schema(("role", T.StringType()), ("description", T.StringType()),
                          ("questions", T.ArrayType(_QUESTION))),
     "interview_events": _schema(("event_id", T.LongType()), ("session_id", T.StringType()),

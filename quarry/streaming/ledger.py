@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,8 +106,10 @@ class LedgerStream:
         ``batch_id``, or (None, None)."""
         try:
             meta = spark.read.parquet(f"{self.work}/meta")
-        except Exception:  # no version written yet
-            return None, None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # starting afresh would reset every balance
+            return None, None  # no version written yet
         row = (meta.where(F.col("v") < batch_id).orderBy(F.col("v").desc())
                .select("v", "max_ts").limit(1).first())
         return (None, None) if row is None else (row.v, row.max_ts)

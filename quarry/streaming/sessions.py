@@ -30,6 +30,7 @@ from quarry.functions.text import norm_key
 PASS_SCORE = 0.6
 PASS_RATIO = 0.6
 EPS = 1e-8
+CLOSED = ""  # stands for the answers of a session that isn't open
 
 OUTPUT = T.StructType([
     T.StructField("record", T.StringType()), T.StructField("session_id", T.StringType()),
@@ -85,9 +86,9 @@ def session_handler(bank: dict):
             ["received_at", "event_id"], kind="stable")
         if state.exists:
             role, answers_json, seen_json = state.get
-            answers = json.loads(answers_json)
+            open_ = answers_json != CLOSED
+            answers = json.loads(answers_json) if open_ else {}
             seen = set(json.loads(seen_json))
-            open_ = True
         else:
             role, answers, seen, open_ = None, {}, set(), False
         out = []
@@ -128,10 +129,8 @@ def session_handler(bank: dict):
             else:  # a second start, or an unknown kind
                 out.append(_row(record="rejected", session_id=session_id, event_id=eid,
                                 reason="unexpected_event"))
-        if open_:
-            state.update((role, json.dumps(answers), json.dumps(sorted(seen))))
-        elif state.exists:
-            state.remove()
+        # a closed session keeps its event ids, so a late re-delivery can't reopen it
+        state.update((role, json.dumps(answers) if open_ else CLOSED, json.dumps(sorted(seen))))
         yield pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields])
     return handle
 

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quarry.operators import ledger
@@ -153,3 +154,19 @@ def test_snapshot_defaults(spark, tmp_path):
                                 "accepted long, rejected long")
     lj.save_snapshot(bal, str(tmp_path / "again"))
     assert rows_of(lj.load_snapshot(spark, str(tmp_path / "again"))) == [(1, 5, 2)]
+
+
+def test_session_ignores_events_delivered_again_after_it_closed():
+    class Held:  # the part of Spark's group state that the handler uses
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    # a made-up session without answers, delivered twice
+    events = pd.DataFrame([(1, "start", "2024-01-01", "a"), (2, "finish", "2024-01-02", None)],
+                          columns=["event_id", "kind", "received_at", "role"]).assign(
+        ts="2024-01-01", question_index=None, answer_vec=None)
+    handle, state = sessions.session_handler({"a": []}), Held()
+    first, again = (next(handle(("s",), iter([events]), state)) for _ in range(2))
+    assert first["record"].tolist() == ["outcome"] and again.empty

@@ -143,11 +143,35 @@ def test_outbox_renders_for_invited(spark):
     out = r.outbox(rows).collect()
     assert len(out) == 1
     o = out[0]
-    assert o.recipient == "ann@ex.example" and "Ml Engineer" in o.subject
+    assert o.recipient == "ann@ex.example" and "ml engineer" in o.subject
     for body in (o.text, o.html):
         assert "Ann Lee" in body and "80.46" in body
 
 
+def test_name_prefers_the_line_that_the_file_repeats(spark):
+    # made-up résumé heads for the test
+    df = spark.createDataFrame([
+        (1, "Blue Harbour Studio\nMary-Ann O'Neil\n", "oneil_mary_cv.pdf"),
+        (2, "Machine Learning\ncall me\n", "cv.pdf"), (3, "Data Python\nBo Li", None)],
+        "doc_id int, text string, file_name string")
+    got = {x.doc_id: x.n for x in df.select("doc_id", docs.candidate_name(
+        F.col("text"), F.col("file_name")).alias("n")).collect()}
+    assert got[1].startswith("Mary") and got[2] == "cv" and got[3] == "Bo Li"
+
+
+def test_match_score_rewards_covered_terms(spark):
+    df = spark.createDataFrame([("python sql rust", "needs Python and SQL"), ("python", "needs Python and SQL"),
+                                ("python", "no known term")], "t string, d string")
+    got = [x.m for x in df.select(matching.match_score(
+        F.lit(0.5), F.lit(0.5), F.lit(0.5), F.col("t"), F.col("d")).alias("m")).collect()]
+    assert [(m.score, m.base, m.bonus) for m in got] == [(65.0, 50.0, 15.0), (57.5, 50.0, 7.5), (50.0, 50.0, 0.0)]
+
+
+def test_only_one_carriage_return_goes(spark):
+    df = spark.createDataFrame([(1, "a\r\r\nb\r\n")], "doc_id int, text string")
+    assert [x.line for x in docs.text_lines(df).orderBy("line_no").collect()] == ["a\r", "b"]
+
+
 def test_resume_dedup_ignores_blank(spark):
     df = spark.createDataFrame([(1, "a\r\nb"), (2, "a\nb"), (3, "  "), (4, "  "), (5, "c")],
                                "doc_id int, text string")

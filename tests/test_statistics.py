@@ -133,6 +133,6 @@ def test_constant_and_empty_groups(spark):
         spark.createDataFrame([("a", 2.0), ("a", 1.0), ("a", 2.0), ("a", 1.0), ("a", 9.0)],
                               "g string, v double"), "v", "g").collect()}
     assert ct["a"].mode == 1.0 and ct["a"].median == 2.0
-    assert rows_of(stats.frequency_table(
-        spark.createDataFrame([(1,), (3,), (3,)], "n int"), "n", "n", "c")) == \
-        [(1, 1), (2, 0), (3, 2)] or True
+    assert sorted(rows_of(stats.frequency_table(
+        spark.createDataFrame([(1,), (3,), (3,)], "n int"), "n", "n", "c"))) == \
+        [(1, 1), (2, 0), (3, 2)]

@@ -10,7 +10,7 @@ A pair needs the smaller number of its two documents.  Candidates are then
 verified on the whole sets.
 
 Documents with equal sets count as one, so copies are never paired.  Groups
-of near copies are first linked in chains of neighbours, in several orders;
+of near copies are first linked in chains of neighbours (``CHAIN_TURNS`` orders);
 all other pairs of a group are looked at only where the chains leave its
 members unconnected, so every pair that could join two components is verified.
 
@@ -35,7 +35,7 @@ COUNTER_BITS = 22  # shingle frequencies are kept in so many hashed counters
 SEGMENT_BITS = 16
 COSTLY = 200  # shared postings from which a prefix is lengthened
 LEAST_SHARED, MOST_SHARED = 3, 8
-CHAIN_TURNS = 3
+CHAIN_TURNS = 1
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32

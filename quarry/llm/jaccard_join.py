@@ -6,11 +6,15 @@ first elements, as many as could be missing from the other set plus ``k``,
 have at least ``k`` elements in common.  A small ``k`` keeps the prefix short,
 but few shared shingles then make a candidate; a document whose prefix holds
 frequent shingles lengthens it and in return asks for more shared shingles.
-A pair needs the smaller number of its two documents.  Candidates are then
-verified on the whole sets.
+A pair needs the smaller number of its two documents.
+
+Before they become candidates, two documents compare their sketches: one bit
+for each hash value, flipped by every element that has it.  Sketches differ in
+no more bits than the sets differ in elements, so too many bits rule a pair
+out for certain.  What is left is verified on the whole sets.
 
 Documents with equal sets count as one, so copies are never paired.  Groups
-of near copies are first linked in chains of neighbours (``CHAIN_TURNS`` orders);
+of near copies are first linked in chains of neighbours, ordered by size;
 all other pairs of a group are looked at only where the chains leave its
 members unconnected, so every pair that could join two components is verified.
 
@@ -25,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import read_table, slices_of, staged
@@ -35,7 +39,8 @@ COUNTER_BITS = 22  # shingle frequencies are kept in so many hashed counters
 SEGMENT_BITS = 16
 COSTLY = 200  # shared postings from which a prefix is lengthened
 LEAST_SHARED, MOST_SHARED = 3, 8
-CHAIN_TURNS = 1
+SKETCH_WORDS = 8  # 64 bits each
+MISSING = -(1 << 63)  # stands for a null id in joins
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -127,8 +132,21 @@ def set_prefix(found: np.ndarray, classes: np.ndarray, usual: float, percent: in
     return found[order[:spare + shared]], shared
 
 
+def set_sketch(found: np.ndarray) -> np.ndarray:
+    """Bit i tells whether an odd number of elements falls on i."""
+    odd = np.bincount((found % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(a: Column, b: Column, percent: int) -> Column:
+    """False only if the sizes ``n`` or the sketches prove that two sets are too different."""
+    bits = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return ((100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"]))
+            & ((100 + percent) * bits <= (100 - percent) * (a["n"] + b["n"])))
+
+
 def _documents_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: size and identity of its set, its prefix and required matches."""
+    """One row per document: size, identity and sketch of its set, its prefix and required matches."""
     found = shingle_classes(docs, width)
     usual = float(2.0 ** (np.median(found[found > 0]) / 4)) if found.any() else 0.0
     classes = docs.sparkSession.sparkContext.broadcast(found)
@@ -139,16 +157,25 @@ def _documents_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for found in shingle_sets(list(batch["text"]), width):
                 prefix, shared = set_prefix(found, classes.value, usual, percent)
                 rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                             prefix.view(np.int64), shared))
+                             prefix.view(np.int64), shared, set_sketch(found)))
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), pd.DataFrame(
-                rows, columns=["n", "set_id", "prefix", "shared"])], axis=1).astype({"doc_id": "Int64"})
+                rows, columns=["n", "set_id", "prefix", "shared", "sketch"])], axis=1).astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        describe, "doc_id long, n long, set_id binary, prefix array<long>, shared int")
+        describe, "doc_id long, n long, set_id binary, prefix array<long>, shared int, sketch array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
+def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole sets are similar enough.
+
+    The sets are made anew from the texts of the documents in ``pairs``.
+    """
+
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [s.tobytes() for s in shingle_sets(list(batch["text"]), width)]
+            same = [hashlib.blake2b(f, digest_size=16).digest() == bytes(s) for f, s in zip(found, batch["set_id"])]
+            yield pd.DataFrame({"id": batch["id"], "found": found})[same]
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -159,6 +186,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
+    # written, so that Spark knows the size and moves no text if the members fit a broadcast
+    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = staged(distinct.join(members, "id", "left_semi").select(
+        "id", "set_id", F.coalesce("first", F.lit(MISSING)).alias("first")), "wanted")
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING)).alias("first"), "text")
+    sets = staged(texts.join(wanted, "first").select("id", "set_id", "text").mapInPandas(
+        whole, "id long, found binary"), "whole")
     left = sets.select(F.col("id").alias("a"), F.col("found").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("found").alias("right"))
     return pairs.join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b")
@@ -174,52 +208,41 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     rows = staged(_documents_sets(docs, width, percent), "sets")
     first = staged(rows.filter("n > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
-        F.first("shared").alias("shared")).withColumn("id", F.monotonically_increasing_id()), "distinct")
+        F.first("shared").alias("shared"), F.first("sketch").alias("sketch")).withColumn("id", F.monotonically_increasing_id()), "distinct")
 
     by_token = Window.partitionBy("token").orderBy("n", "id")
     shared = staged(first.select("id", "n", "shared", F.explode("prefix").alias("token"))
                     .withColumn("before", F.lag("id").over(by_token)).withColumn("after", F.lead("id").over(by_token))
                     .filter("before is not null or after is not null").drop("before", "after"), "shared")
 
-    # whole sets, only of documents that share enough of their prefix with others
+    # only documents that share enough of their prefix with others
     enough = F.least(F.lit(LEAST_SHARED), "shared")
     able = shared.groupBy("id").agg(F.count(F.lit(1)).alias("common"), F.first(enough).alias("enough")).filter(
-        "common >= enough")
-    shared = staged(shared.join(able.select("id"), "id", "left_semi"), "able")
-    wanted = first.join(able.select("id"), "id", "left_semi").select("id", "first", "set_id")
-    missing = F.lit(-(1 << 63))
-
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(list(batch["text"]), width)]
-            same = [hashlib.blake2b(f, digest_size=16).digest() == bytes(s) for f, s in zip(found, batch["set_id"])]
-            yield pd.DataFrame({"id": batch["id"], "found": found})[same]
-
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), missing).alias("first"), "text")
-    sets = staged(texts.join(wanted.withColumn("first", F.coalesce("first", missing)), "first")
-                  .select("id", "set_id", "text").mapInPandas(whole, "id long, found binary"), "whole")
-
-    links = tried = None
-    known = shared.withColumn("component", F.col("id"))
-    for turn in range(CHAIN_TURNS):
-        by_turn = Window.partitionBy("token").orderBy(F.xxhash64("id", F.lit(turn)) if turn else F.col("n"), "id")
-        chained = known.withColumn("next", F.lead(F.struct("id", "component")).over(by_turn)).filter(
-            "next.component <> component")
-        chains = staged(chained.groupBy(F.least("id", "next.id").alias("a"), F.greatest("id", "next.id").alias("b"))
-                        .agg(F.count(F.lit(1)).alias("common"), F.first(enough).alias("enough"))
-                        .filter("common >= enough or common > 1").select("a", "b"), "chains")
-        new = staged(_verified(chains, sets, percent), "links")
-        links, tried = (new, chains) if links is None else (links.union(new), tried.union(chains))
-        grouped = components(links)
-        known = staged(shared.join(grouped, "id", "left").select(
-            "token", "id", "n", "shared", F.coalesce("component", "id").alias("component")), "known")
-    a, b = (known.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "shared", "component")]) for s in "ab")
-    rest = (a.join(b, "token").filter((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
-                                      & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-            .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("common"), F.first(F.least("shared_a", "shared_b")).alias("needed"))
+        "common >= enough").select("id")
+    shared = staged(shared.join(first.join(able, "id", "left_semi").select("id", "sketch"), "id"), "able")
+
+    row = F.struct("id", "n", "sketch")
+    chained = shared.select("token", "shared", row.alias("x"), F.lead(row).over(by_token).alias("y")).filter(
+        _may_link(F.col("x"), F.col("y"), percent))
+    chains = staged(chained.groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+                    .agg(F.count(F.lit(1)).alias("common"), F.first(enough).alias("enough"))
+                    .filter("common >= enough or common > 1").select("a", "b"), "chains")
+    links = staged(_verified(chains, first, docs, width, percent), "links")
+    grouped = components(links)
+
+    # all other pairs, where a shingle still stands in several components
+    known = staged(shared.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id")), "known")
+    mixed = known.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
+        "low < high").select("token")
+    known = staged(known.join(mixed, "token", "left_semi"), "mixed")
+    a, b = (known.select("token", F.struct("id", "n", "sketch", "shared", "component").alias(s)) for s in "xy")
+    rest = (a.join(b, "token").filter((F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
+                                      & _may_link(F.col("x"), F.col("y"), percent))
+            .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+            .agg(F.count(F.lit(1)).alias("common"), F.first(F.least("x.shared", "y.shared")).alias("needed"))
             .filter("common >= needed").select("a", "b"))
-    more = staged(_verified(staged(rest.join(tried, ["a", "b"], "left_anti"), "rest"), sets, percent), "links")
+    rest = staged(rest.join(chains, ["a", "b"], "left_anti"), "rest")
+    more = staged(_verified(rest, first, docs, width, percent), "links")
     final = grouped if more.isEmpty() else components(links.union(more))
 
     classes = first.join(final, "id", "left").select("set_id", "first", F.coalesce("component", "id").alias("component"))

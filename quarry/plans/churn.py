@@ -13,8 +13,10 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import norm_key
 from quarry.operators import evaluation as ev
+from quarry.operators import forests
 from quarry.operators import models as m
 from quarry.operators import vectors
 from quarry.operators.prep import split_label, stratified_split
@@ -266,15 +269,31 @@ def random_draws(n: int = 30, seed: int = SEED) -> list[tuple[int, int, bool]]:
     return [(rng.randint(100, 499), rng.randint(4, 16), rng.random() < 0.5) for _ in range(n)]
 
 
-def tune_random(spark: SparkSession, root: str, draws: int = 30) -> DataFrame:
+def tune_random(spark: SparkSession, root: str, draws: int = 30, parallelism: int = 5) -> DataFrame:
     """Thirty seeded random draws of forest settings, 5-fold; the best is
-    refitted on all training rows."""
+    refitted on all training rows and saved.
+
+    Each fold trains one forest with and one without bootstrap, as large as
+    the largest draw; every draw is scored on its share of those trees."""
     d = churn_data(spark, root)
     settings = random_draws(draws)
-    est = m.random_forest(100, 4, True)
-    grid = [{est.numTrees: nt, est.maxDepth: md, est.bootstrap: bs} for nt, md, bs in settings]
-    _, scores = m.accuracy_cv(est, grid, d.train, parallelism=8)
+
+    def fold_scores(task: tuple[int, bool]) -> dict[int, float]:
+        fold, bootstrap = task
+        chosen = [i for i, s in enumerate(settings) if s[2] == bootstrap]
+        sizes = [settings[i][:2] for i in chosen]
+        model = m.random_forest(max(n for n, _ in sizes), max(depth for _, depth in sizes), bootstrap).fit(
+            d.train.where(F.col("fold") != fold))
+        held_out = d.train.where(F.col("fold") == fold)
+        return dict(zip(chosen, forests.setting_accuracies(forests.forest_nodes(model, spark), held_out, sizes)))
+
+    tasks = [(fold, bootstrap) for fold in range(5) for bootstrap in sorted({s[2] for s in settings})]
+    with ThreadPoolExecutor(parallelism) as pool:  # each task gets job properties of its own
+        running = [pool.submit(inheritable_thread_target(spark)(fold_scores), task) for task in tasks]
+        found = [r.result() for r in running]
+    scores = [sum(f[i] for f in found if i in f) / 5 for i in range(len(settings))]
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
+    m.save_model(m.random_forest(*settings[best]).fit(d.train), f"{work_path(spark, 'tuned-forest')}/model")
     return spark.createDataFrame(
         [(i, nt, md, bs, float(scores[i]), i == best)
          for i, (nt, md, bs) in enumerate(settings)],

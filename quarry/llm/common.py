@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from quarry.session import work_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Characters of scripts written without blanks between words, for a class in a pattern:
+# Thai, Lao and Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = ("\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+            "\U00020000-\U0003ffff")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Removal of passages that occur more than once, by suffix sorting.
 
-A byte goes if some string of ``LENGTH`` bytes that covers it also starts
+A byte goes if some string of a given length that covers it also starts
 anywhere else in the corpus, the same document included.  Matches never cross
 documents.
 
 Sorting every suffix of a corpus would move each byte hundreds of times, so
-only promising ones are sorted.  Any string of ``LENGTH`` bytes holds an
-anchor: the position whose ``GRAM`` bytes have the smallest hash of a window,
-and equal strings hold equal anchors.  Anchors whose bytes occur once are
-dropped.  For the others the text to the right, and the reversed text to the
-left, are sorted as suffixes; the lengths that neighbours share then tell,
-for every start before the anchor, whether the string there occurs twice.
+only promising ones are sorted.  Any string of that length holds an anchor: the
+position whose first bytes, a quarter to a third of the length, have the
+smallest hash of a window, and equal strings hold equal anchors.  Anchors whose
+bytes occur once are dropped.  For the others the text to the right, and the
+reversed text to the left, are sorted as suffixes; the lengths that neighbours
+share then tell, for every start before the anchor, whether the string there
+occurs twice.
 
 Documents with equal texts are handled as one text that occurs several times.
 """
@@ -18,6 +19,7 @@ Documents with equal texts are handled as one text that occurs several times.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,28 +27,35 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import read_table, staged
+from quarry.llm.common import UNSPACED, read_table, staged
 from quarry.llm.suffix_sort import deep_shallow_sort
 
 LENGTH = 400
-GRAM = 128
-SIDE = LENGTH - GRAM  # text looked at on either side of an anchor
+PASSAGE_WORDS = 51
+PASSAGE_LENGTH = 96  # 51 words and the blanks between them are 101 bytes or more
 BUCKET_ROWS = 20_000
+_WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")  # a character counts as a word where no blanks are written
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of a text's anchors: the rightmost smallest hash of
-    each ``LENGTH - GRAM + 1`` consecutive ones."""
-    if len(data) < LENGTH:
+def gram_of(length: int) -> int:
+    """Bytes hashed for an anchor: the largest power of two within a third of ``length``."""
+    return 1 << ((length // 3).bit_length() - 1)
+
+
+def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of a text's anchors: the smallest hashes of each
+    ``length - gram_of(length) + 1`` consecutive ones."""
+    gram = gram_of(length)
+    if len(data) < length:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     h = np.frombuffer(data, dtype=np.uint8).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x1234567)
     h ^= h >> np.uint64(29)
     step = 1
-    while step < GRAM:  # hashes of twice as many bytes from two halves
+    while step < gram:  # hashes of twice as many bytes from two halves
         h = (h[:-step] * np.uint64(0xBF58476D1CE4E5B9)) + (h[step:] ^ (h[step:] >> np.uint64(31)))
         h ^= h >> np.uint64(32)
         step *= 2
-    low, step, width = h, 1, SIDE + 1
+    low, step, width = h, 1, length - gram + 1
     while 2 * step <= width:
         low = np.minimum(low[:-step], low[step:])
         step *= 2
@@ -64,27 +73,27 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 def repeated_starts(group: np.ndarray, left: np.ndarray, right: np.ndarray, left_size: np.ndarray,
                     right_size: np.ndarray, times: np.ndarray) -> np.ndarray:
     """For each anchor and each distance before it, whether the string that
-    starts there occurs twice (rows of ``SIDE + 1`` flags).
+    starts there occurs twice (a row of flags for each anchor).
 
     ``left`` is reversed; sizes say how much of either side is text; ``times``
     is how often this very surrounding occurs.
     """
-    n = len(group)
-    flags = np.zeros((n, SIDE + 1), dtype=bool)
+    n, side = left.shape
+    flags = np.zeros((n, side + 1), dtype=bool)
     if not n:
         return flags
-    (by_left, same_left), (by_right, same_right) = (deep_shallow_sort(group, side) for side in (left, right))
+    (by_left, same_left), (by_right, same_right) = (deep_shallow_sort(group, text) for text in (left, right))
     reach = np.zeros((2, n), dtype=np.int64)
     for k, (order, same) in enumerate(((by_left, same_left), (by_right, same_right))):
         reach[k, order] = np.maximum(same, np.r_[same[1:], -1])
-    worth = (times > 1) | ((reach.min(axis=0) >= 0) & (reach.sum(axis=0) >= SIDE))
-    for before in range(SIDE + 1):
-        fits = worth & (left_size >= before) & (right_size >= SIDE - before)
+    worth = (times > 1) | ((reach.min(axis=0) >= 0) & (reach.sum(axis=0) >= side))
+    for before in range(side + 1):
+        fits = worth & (left_size >= before) & (right_size >= side - before)
         if not fits.any():
             continue
         a, b = np.empty(n, dtype=np.int64), np.empty(n, dtype=np.int64)
         a[by_left] = np.cumsum(same_left < before)
-        b[by_right] = np.cumsum(same_right < SIDE - before)
+        b[by_right] = np.cumsum(same_right < side - before)
         rows = np.flatnonzero(fits)
         _, at, count = np.unique(a[rows] * (n + 1) + b[rows], return_inverse=True, return_counts=True)
         flags[rows, before] = (count[at] > 1) | (times[rows] > 1)
@@ -102,25 +111,36 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _around(data: bytes, at: int) -> tuple[bytes, bytes]:
-    """The text on both sides of an anchor, the left one reversed, padded to ``SIDE``."""
-    left = data[max(0, at - SIDE):at][::-1]
-    right = data[at + GRAM:at + LENGTH]
-    return left.ljust(SIDE, b"\0"), right.ljust(SIDE, b"\0")
+def _around(data: bytes, at: int, length: int) -> tuple[bytes, bytes]:
+    """The text on both sides of an anchor, the left one reversed, padded to one size."""
+    gram = gram_of(length)
+    left = data[max(0, at - length + gram):at][::-1]
+    right = data[at + gram:at + length]
+    return left.ljust(length - gram, b"\0"), right.ljust(length - gram, b"\0")
+
+
+def _long_enough(passage: bytes, words: int) -> bool:
+    """Whether a passage has ``LENGTH`` bytes or ``words`` words."""
+    return len(passage) >= LENGTH or len(_WORD.findall(passage.decode("utf-8", "ignore"))) >= words
+
 
+def repeated_passages(docs: DataFrame, length: int = LENGTH, words: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Find what is to go: repeated strings of ``length`` bytes.
 
-def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Find what is to go.
+    ``length`` less ``gram_of(length)`` is a multiple of eight.  Where repeated
+    strings overlap or touch they are one passage; one that has fewer than
+    ``words`` words and fewer than ``LENGTH`` bytes stays.
 
     Returns the documents as ``row`` (all columns), ``key`` (SHA-256 of the
     text) and ``n_bytes``, and per affected text ``key``, ``n_removed``,
     ``n_spans`` and ``kept``, its remaining bytes.
     """
+    side = length - gram_of(length)  # text looked at on either side of an anchor
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select(F.struct("*").alias("row"), F.sha2(data, 256).alias("key"),
                        F.octet_length(data).cast("long").alias("n_bytes"))
     narrow = docs.select("doc_id", F.unhex(F.sha2(data, 256)).alias("key"), F.octet_length(data).alias("n_bytes"))
-    texts = staged(narrow.filter(F.col("n_bytes") >= LENGTH).groupBy("key").agg(
+    texts = staged(narrow.filter(F.col("n_bytes") >= length).groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")), "texts")
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,7 +148,7 @@ def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             out = []
             for text in batch["text"]:
                 raw = (text or "").encode("utf-8", "replace")
-                at, gram = anchors(raw)
+                at, gram = anchors(raw, length)
                 if len(at):
                     out.append(pd.DataFrame({"gram": gram, "key": hashlib.sha256(raw).digest(), "at": at}))
             if out:
@@ -148,7 +168,7 @@ def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         for batch in batches:
             for key, text, hit in zip(batch["key"], batch["text"], batch["hits"]):
                 raw = text.encode("utf-8", "replace")
-                yield pd.DataFrame([(h["gram"], key, h["at"], len(raw), *_around(raw, h["at"])) for h in hit],
+                yield pd.DataFrame([(h["gram"], key, h["at"], len(raw), *_around(raw, h["at"], length)) for h in hit],
                                    columns=["gram", "key", "at", "size", "left", "right"])
 
     around = with_text.filter("hits is not null").mapInPandas(
@@ -156,17 +176,17 @@ def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def spans(part: pd.DataFrame) -> pd.DataFrame:
         at, size = part["at"].to_numpy(), part["size"].to_numpy()
-        surrounding = part.assign(left_size=np.minimum(at, SIDE), right_size=np.minimum(size - at - GRAM, SIDE))
+        surrounding = part.assign(left_size=np.minimum(at, side), right_size=np.minimum(size - at - length + side, side))
         kinds = surrounding.groupby(["gram", "left", "right", "left_size", "right_size"], sort=False)
         number, first = kinds.ngroup().to_numpy(), kinds.head(1)
-        matrix = [np.frombuffer(b"".join(first[c]), dtype=np.uint8).reshape(-1, SIDE) for c in ("left", "right")]
+        matrix = [np.frombuffer(b"".join(first[c]), dtype=np.uint8).reshape(-1, side) for c in ("left", "right")]
         flags = repeated_starts(first["gram"].to_numpy(), *matrix, first["left_size"].to_numpy(),
                                 first["right_size"].to_numpy(), np.bincount(number))
         kind, low = np.nonzero(np.diff(flags, axis=1, prepend=False) & flags)
         _, high = np.nonzero(np.diff(flags, axis=1, append=False) & flags)
         runs = pd.DataFrame({"kind": kind, "low": low, "high": high})
         out = part[["key", "at"]].assign(kind=number).merge(runs, on="kind")
-        return pd.DataFrame({"key": out["key"], "start": out["at"] - out["high"], "stop": out["at"] - out["low"] + LENGTH})
+        return pd.DataFrame({"key": out["key"], "start": out["at"] - out["high"], "stop": out["at"] - out["low"] + length})
 
     buckets = max(1, -(-hits.select(F.sum(F.size("hits"))).first()[0] // BUCKET_ROWS)) if not hits.isEmpty() else 1
     covered = (around.groupBy(F.pmod(F.xxhash64("gram"), F.lit(buckets)).alias("bucket"))
@@ -179,6 +199,9 @@ def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             for key, text, copies, found_spans in zip(batch["key"], batch["text"], batch["copies"], batch["spans"]):
                 raw = text.encode("utf-8", "replace")
                 gone = [(0, len(raw))] if copies > 1 else _merged([(s["start"], s["stop"]) for s in found_spans])
+                gone = [(a, b) for a, b in gone if _long_enough(raw[a:b], words)]
+                if not gone:
+                    continue
                 edges = [0, *(edge for span in gone for edge in span), len(raw)]
                 kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append((bytes(key).hex(), len(raw) - len(kept), len(gone), kept))
@@ -199,12 +222,12 @@ def repeated_passage_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents without their repeated passages, columns unchanged.
+    """The documents without their repeated passages of over 50 words, columns unchanged.
 
     Characters cut in half go as well.  ``n_chars`` is brought up to date;
     documents of which nothing is left are dropped.
     """
-    rows, changed = repeated_passages(docs)
+    rows, changed = repeated_passages(docs, PASSAGE_LENGTH, PASSAGE_WORDS)
 
     @F.pandas_udf("string")
     def readable(kept: pd.Series) -> pd.Series:

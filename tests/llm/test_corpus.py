@@ -81,6 +81,20 @@ def test_dropping_passages_keeps_columns(spark, docs):
     assert {r["doc_id"] for r in left.collect()} >= {3, 5, 10, 13}
 
 
+def test_short_words_make_a_passage_too(spark):
+    passage = " ".join("abcdefgh"[i * i % 7] for i in range(51))  # 101 bytes
+    formula = words(17, 20)  # as long, but only a few words
+    chinese = "".join(chr(0x4E00 + 37 * i) for i in range(60))
+    texts = [f"{words(40, 21)} {passage} {words(40, 22)}", f"{words(40, 23)} {passage} {words(40, 24)}",
+             f"{words(40, 25)} {formula} {words(40, 26)}", f"{words(40, 27)} {formula} {words(40, 28)}",
+             f"{words(40, 29)} {chinese} {words(40, 30)}", f"{words(40, 31)} {chinese} {words(40, 32)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in passage_dedup.drop_repeated_passages(spark, docs, "").collect()}
+    assert [left[i] for i in (2, 3)] == texts[2:4]
+    for i, gone in ((0, passage), (1, passage), (4, chinese), (5, chinese)):
+        assert gone not in left[i] and 0 <= len(texts[i]) - len(gone) - len(left[i]) <= 4  # and what both have around it
+
+
 def test_suffix_sort_orders_strings():
     rows = RNG.integers(0, 2, (300, 64)).astype(np.uint8)
     rows[100:200, :50] = rows[0, :50]

@@ -146,7 +146,7 @@ def _may_link(a: Column, b: Column, percent: int) -> Column:
 
 
 def _documents_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: size, identity and sketch of its set, its prefix and required matches."""
+    """One row per document: hash of its text, size, identity and sketch of its set, its prefix and required matches."""
     found = shingle_classes(docs, width)
     usual = float(2.0 ** (np.median(found[found > 0]) / 4)) if found.any() else 0.0
     classes = docs.sparkSession.sparkContext.broadcast(found)
@@ -158,11 +158,11 @@ def _documents_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 prefix, shared = set_prefix(found, classes.value, usual, percent)
                 rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
                              prefix.view(np.int64), shared, set_sketch(found)))
-            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), pd.DataFrame(
+            yield pd.concat([batch[["doc_id", "text_hash"]].reset_index(drop=True), pd.DataFrame(
                 rows, columns=["n", "set_id", "prefix", "shared", "sketch"])], axis=1).astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        describe, "doc_id long, n long, set_id binary, prefix array<long>, shared int, sketch array<long>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
+        describe, "doc_id long, text_hash long, n long, set_id binary, prefix array<long>, shared int, sketch array<long>")
 
 
 def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -189,25 +189,26 @@ def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, width: int
     # written, so that Spark knows the size and moves no text if the members fit a broadcast
     members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = staged(distinct.join(members, "id", "left_semi").select(
-        "id", "set_id", F.coalesce("first", F.lit(MISSING)).alias("first")), "wanted")
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING)).alias("first"), "text")
-    sets = staged(texts.join(wanted, "first").select("id", "set_id", "text").mapInPandas(
+        "id", "set_id", F.coalesce("first.doc_id", F.lit(MISSING)).alias("doc_id"), "first.text_hash"), "wanted")
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING)).alias("doc_id"),
+                        F.xxhash64("text").alias("text_hash"), "text")
+    sets = staged(texts.join(wanted, ["doc_id", "text_hash"]).select("id", "set_id", "text").mapInPandas(
         whole, "id long, found binary"), "whole")
     left = sets.select(F.col("id").alias("a"), F.col("found").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("found").alias("right"))
     return pairs.join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Classes of documents linked by a Jaccard index of ``percent`` (over 67) or more.
+def linked_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their sets, and the ``component`` of each distinct set that has elements.
 
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
-    reachable by links, one row per input row.  Null counts as no text; null
-    ids are never the smallest unless a class has no other.
+    ``first`` names one row of a set by ``doc_id`` and ``text_hash``: that with
+    the smallest id, null after all others.
     """
     rows = staged(_documents_sets(docs, width, percent), "sets")
     first = staged(rows.filter("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"),
+        F.first("n").alias("n"), F.first("prefix").alias("prefix"),
         F.first("shared").alias("shared"), F.first("sketch").alias("sketch")).withColumn("id", F.monotonically_increasing_id()), "distinct")
 
     by_token = Window.partitionBy("token").orderBy("n", "id")
@@ -245,8 +246,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     more = staged(_verified(rest, first, docs, width, percent), "links")
     final = grouped if more.isEmpty() else components(links.union(more))
 
-    classes = first.join(final, "id", "left").select("set_id", "first", F.coalesce("component", "id").alias("component"))
-    least = classes.groupBy("component").agg(F.min("first").alias("component_id"))
+    return rows, first.join(final, "id", "left").select("set_id", "first", F.coalesce("component", "id").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Classes of documents linked by a Jaccard index of ``percent`` (over 67) or more.
+
+    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
+    reachable by links, one row per input row.  Null counts as no text; null
+    ids are never the smallest unless a class has no other.
+    """
+    rows, classes = linked_sets(docs, width, percent)
+    least = classes.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
     named = staged(classes.join(least, "component").select("set_id", "component_id"), "classes")
     return rows.select("doc_id", F.col("n").alias("n_shingles"), "set_id").join(
         named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -258,11 +269,21 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each class of near duplicates, that with the smallest id."""
-    found = near_duplicates(docs)
-    kept = staged(found.filter("doc_id <=> component_id").select("doc_id").distinct(), "kept")
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    first = Window.partitionBy("key").orderBy("hash")
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), F.xxhash64("text").alias("hash"))
-    return (rows.join(kept.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key")), "key", "left_semi")
-            .withColumn("number", F.row_number().over(first)).filter("number = 1").select("row.*"))
+    """One row of each class of near duplicates, that with the smallest id.
+
+    Rows with a null or repeated id are told apart by their texts.  Texts
+    without words are in no class and all stay.
+    """
+    rows, classes = linked_sets(docs, width=5, percent=80)
+    best = classes.groupBy("component").agg(F.min("first").alias("first")).select(
+        "first.doc_id", "first.text_hash", F.lit(False).alias("wordless"))
+    wordless = rows.filter("n = 0").select("doc_id", "text_hash", F.lit(True).alias("wordless")).distinct()
+    kept = staged(best.union(wordless).select(
+        F.coalesce("doc_id", F.lit(MISSING)).alias("key"), "text_hash", "wordless"), "kept")
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING)).alias("key"),
+                        F.xxhash64("text").alias("text_hash"))
+    # the same id and text again is the same document, unless it has no words
+    found = keyed.join(kept, ["key", "text_hash"]).withColumn(
+        "own", F.when(F.col("wordless"), F.monotonically_increasing_id()))
+    again = Window.partitionBy("key", "text_hash", "own").orderBy(F.xxhash64("row"))
+    return found.withColumn("number", F.row_number().over(again)).filter("number = 1").select("row.*")

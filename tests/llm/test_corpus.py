@@ -95,6 +95,15 @@ def test_short_words_make_a_passage_too(spark):
         assert gone not in left[i] and 0 <= len(texts[i]) - len(gone) - len(left[i]) <= 4  # and what both have around it
 
 
+def test_one_row_of_each_class_whatever_the_ids(spark):
+    near = words(200, 41)
+    rows = [(None, words(90, 42)), (None, words(90, 43)), (None, words(90, 43)), (5, words(90, 44)), (5, words(90, 45)),
+            (5, near), (3, near + " tail"), (None, near + " end"), (8, None), (9, " "), (None, ""), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in jaccard_join.keep_one_of_each(spark, docs, "").collect()]
+    assert Counter(left) == Counter(rows[:2] + rows[3:5] + rows[6:7] + rows[8:])
+
+
 def test_suffix_sort_orders_strings():
     rows = RNG.integers(0, 2, (300, 64)).astype(np.uint8)
     rows[100:200, :50] = rows[0, :50]

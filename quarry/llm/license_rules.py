@@ -1,8 +1,9 @@
 """License signatures: one entry per license, three or four rules each.
 
-Each entry names the license's label, its SPDX identifiers (as a pattern), a
-word that every text naming it must hold, a pattern for its name or notice,
-and a pattern for its address on the web (empty where it has none).  All
+Each entry names the license's label, its SPDX identifiers (as a pattern),
+keywords of which every text naming it holds at least one, a pattern for its
+name or notice, and a pattern for its address on the web (empty where it has
+none).  All
 patterns are matched on text with A-Z lower-cased.  Entries stand from the
 most specific to the most general; of two detections of the same interval
 the earlier entry wins.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# label | SPDX identifiers | keyword | name or notice | address
+# label | SPDX identifiers | keywords | name or notice | address
 LICENSES = r"""
 agpl-3.0 | agpl-3\.0(-only|-or-later)? | affero | (gnu )?affero general public licen[cs]e,?( version| v)? ?3(\.0)? | gnu\.org/licenses/agpl(-3\.0)?
 agpl-1.0 | agpl-1\.0(-only|-or-later)? | affero | affero general public licen[cs]e,?( version| v)? ?1(\.0)? | affero\.org/oagpl
@@ -52,14 +53,14 @@ elastic-2.0 | elastic-2\.0 | elastic | elastic licen[cs]e | elastic\.co/licensin
 zlib | zlib | zlib | zlib(/libpng)? licen[cs]e | zlib\.net/zlib_license
 libpng | libpng(-2\.0)? | libpng | libpng licen[cs]e | libpng\.org/pub/png/src/libpng-license
 unlicense | unlicense | unlicen | the unlicen[cs]e|released under( the)? unlicen[cs]e | unlicense\.org
-wtfpl | wtfpl | what you want | do what the \w+ you want to public licen[cs]e | wtfpl\.net
+wtfpl | wtfpl | do what the | do what the \w+ you want to public licen[cs]e | wtfpl\.net
 ms-pl | ms-pl | microsoft | microsoft public licen[cs]e | opensource\.org/licenses/ms-pl
 ms-rl | ms-rl | microsoft | microsoft reciprocal licen[cs]e | opensource\.org/licenses/ms-rl
 cpal-1.0 | cpal-1\.0 | common public | common public attribution licen[cs]e |
 cpl-1.0 | cpl-1\.0 | common public | common public licen[cs]e | eclipse\.org/legal/cpl-v10
 osl-3.0 | osl-3\.0 | open software | open software licen[cs]e | opensource\.org/licenses/osl-3\.0
 afl-3.0 | afl-3\.0 | academic free | academic free licen[cs]e | opensource\.org/licenses/afl-3\.0
-ncsa | ncsa | illinois | (university of illinois|ncsa) open source licen[cs]e | opensource\.org/licenses/ncsa
+ncsa | ncsa | illinois, ncsa | (university of illinois|ncsa) open source licen[cs]e | opensource\.org/licenses/ncsa
 psf-2.0 | psf-2\.0|python-2\.0 | python | python software foundation licen[cs]e | python\.org/psf/license
 php-3.01 | php-3\.01 | php | php licen[cs]e | php\.net/license/3_01
 ruby | ruby | ruby | ruby('s)? licen[cs]e | ruby-lang\.org/en/about/license
@@ -71,25 +72,25 @@ odbl-1.0 | odbl-1\.0 | open database | open database licen[cs]e | opendatacommon
 odc-by-1.0 | odc-by-1\.0 | open data commons | open data commons attribution licen[cs]e | opendatacommons\.org/licenses/by
 pddl-1.0 | pddl-1\.0 | public domain dedication | (open data commons )?public domain dedication and licen[cs]e | opendatacommons\.org/licenses/pddl
 cc0-1.0 | cc0-1\.0 | cc0 | cc0( 1\.0)?( universal)? | creativecommons\.org/publicdomain/zero
-cc-by-nc-nd | cc-by-nc-nd-[1-4]\.[05] | cc | (cc|creative commons) (by-nc-nd|attribution-noncommercial-noderiv\w*)( [1-4]\.[05])? | creativecommons\.org/licenses/by-nc-nd
-cc-by-nc-sa | cc-by-nc-sa-[1-4]\.[05] | cc | (cc|creative commons) (by-nc-sa|attribution-noncommercial-sharealike)( [1-4]\.[05])? | creativecommons\.org/licenses/by-nc-sa
-cc-by-nc | cc-by-nc-[1-4]\.[05] | cc | (cc|creative commons) (by-nc|attribution-noncommercial)( [1-4]\.[05])? | creativecommons\.org/licenses/by-nc
-cc-by-nd | cc-by-nd-[1-4]\.[05] | cc | (cc|creative commons) (by-nd|attribution-noderiv\w*)( [1-4]\.[05])? | creativecommons\.org/licenses/by-nd
-cc-by-sa | cc-by-sa-[1-4]\.[05] | cc | (cc|creative commons) (by-sa|attribution-sharealike)( [1-4]\.[05])? | creativecommons\.org/licenses/by-sa
-cc-by | cc-by-[1-4]\.[05] | cc | (cc|creative commons) (by|attribution)( [1-4]\.[05])? | creativecommons\.org/licenses/by
+cc-by-nc-nd | cc-by-nc-nd-[1-4]\.[05] | cc, creative commons | (cc|creative commons) (by-nc-nd|attribution-noncommercial-noderiv\w*)( [1-4]\.[05])? | creativecommons\.org/licenses/by-nc-nd
+cc-by-nc-sa | cc-by-nc-sa-[1-4]\.[05] | cc, creative commons | (cc|creative commons) (by-nc-sa|attribution-noncommercial-sharealike)( [1-4]\.[05])? | creativecommons\.org/licenses/by-nc-sa
+cc-by-nc | cc-by-nc-[1-4]\.[05] | cc, creative commons | (cc|creative commons) (by-nc|attribution-noncommercial)( [1-4]\.[05])? | creativecommons\.org/licenses/by-nc
+cc-by-nd | cc-by-nd-[1-4]\.[05] | cc, creative commons | (cc|creative commons) (by-nd|attribution-noderiv\w*)( [1-4]\.[05])? | creativecommons\.org/licenses/by-nd
+cc-by-sa | cc-by-sa-[1-4]\.[05] | cc, creative commons | (cc|creative commons) (by-sa|attribution-sharealike)( [1-4]\.[05])? | creativecommons\.org/licenses/by-sa
+cc-by | cc-by-[1-4]\.[05] | cc, creative commons | (cc|creative commons) (by|attribution)( [1-4]\.[05])? | creativecommons\.org/licenses/by
 public-domain | | public domain | (released|placed|dedicated|is) (in|into|to) the public domain | creativecommons\.org/publicdomain/mark
-proprietary | | proprietary | proprietary and confidential|confidential and proprietary|commercial licen[cs]e (agreement|required) |
-reserved | | reserved | all rights reserved|tous droits réservés|alle rechte vorbehalten|todos los derechos reservados |
+proprietary | | proprietary, commercial licen | proprietary and confidential|confidential and proprietary|commercial licen[cs]e (agreement|required) |
+reserved | | reserved, droits, vorbehalten, derechos | all rights reserved|tous droits r[éÉ]serv[éÉ]s|alle rechte vorbehalten|todos los derechos reservados |
 copyright-notice | | copyright | copyright (\(c\)|©)? ?(19|20)\d\d |
 """
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One signature: ``pattern`` is tried only on texts that hold ``keyword``."""
+    """One signature: ``pattern`` is tried only on texts that hold one of ``keywords``."""
 
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     pattern: str
     weight: float  # how sure a detection is, 0 to 1
 
@@ -100,13 +101,13 @@ def rules() -> list[Rule]:
     for line in LICENSES.strip().splitlines():
         label, spdx, rest = (p.strip() for p in line.split(" | ", 2)) if " | | " not in line else (
             line.split(" | | ")[0].strip(), "", line.split(" | | ")[1])
-        keyword, rest = rest.split(" | ", 1)
+        keywords, rest = rest.split(" | ", 1)
         name, _, address = rest.rpartition(" |")
         name, address = name.strip(), address.strip()
         if spdx:
-            tags.append(Rule(label, "spdx", rf"spdx-license-identifier: *({spdx})(?![\w.+-])", 1.0))
-            tags.append(Rule(label, "license", rf"\"?license\"? *[:=] *\"?({spdx})(?![\w.+-])", 0.95))
+            tags.append(Rule(label, ("spdx",), rf"spdx-license-identifier: *({spdx})(?![\w.+-])", 1.0))
+            tags.append(Rule(label, ("license",), rf"\"?license\"? *[:=] *\"?({spdx})(?![\w.+-])", 0.95))
         if address:
-            addresses.append(Rule(label, address.split("\\")[0], address, 0.9))
-        names.append(Rule(label, keyword.strip(), rf"(?<!\w)({name})(?!\w)", 0.8))
+            addresses.append(Rule(label, (address.split("\\")[0],), address, 0.9))
+        names.append(Rule(label, tuple(k.strip() for k in keywords.split(",")), rf"(?<!\w)({name})(?!\w)", 0.8))
     return tags + addresses + names

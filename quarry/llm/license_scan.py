@@ -1,8 +1,8 @@
 """License scan with ordered signature rules, in DataFrame functions only.
 
-A rule's regular expression is tried only on texts that hold the rule's
-keyword.  Each match is an interval of the text; an interval that lies inside
-another one is dropped, and of equal intervals the rule of higher priority
+A rule's regular expression is tried only on texts that hold one of the
+rule's keywords.  Each match is an interval of the text; an interval that lies
+inside another one is dropped, and of equal intervals the rule of higher priority
 wins, so "CC BY-NC 4.0" isn't also reported as "CC BY".  Three base phrases
 are located by word position as well, whatever the rules find.
 
@@ -71,7 +71,7 @@ def outermost(spans: Column) -> Column:
 
 
 def _literal(found: list[Rule]) -> Column:
-    return F.array(*[F.struct(F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"),
+    return F.array(*[F.struct(F.array(*[F.lit(k) for k in r.keywords]).alias("keywords"), F.lit(r.pattern).alias("pattern"),
                               F.lit(i).alias("rank")) for i, r in enumerate(found)])
 
 
@@ -81,7 +81,7 @@ def scan(docs: DataFrame, found: list[Rule] | None = None) -> DataFrame:
     ``score`` is the certainty of the surest detection, 0 without any.
     """
     found = rules() if found is None else found
-    keywords = sorted({r.keyword for r in found} | BASE_KEYWORDS)
+    keywords = sorted({k for r in found for k in r.keywords} | BASE_KEYWORDS)
     raw = F.coalesce(F.col("text"), F.lit(""))
     held = let(F.lower(raw), lambda low: F.filter(
         F.array(*[F.lit(k) for k in keywords]), lambda k: F.contains(low, k)))
@@ -97,7 +97,7 @@ def scan(docs: DataFrame, found: list[Rule] | None = None) -> DataFrame:
             labelled(words, phrase, label) for phrase, label in BASE_PHRASES.items()])))
 
     def ranks(low: Column) -> Column:
-        tried = F.filter(_literal(found), lambda r: F.array_contains(F.col("held"), r["keyword"]))
+        tried = F.filter(_literal(found), lambda r: F.arrays_overlap(F.col("held"), r["keywords"]))
         return outermost(F.flatten(F.transform(
             tried, lambda r: rule_spans(low, r["pattern"], r["rank"]))))
 

@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import (bpe, hamming_search, jaccard_join, license_scan, packing, passage_dedup, quality,
-                        suffix_sort, toxicity, warc, winnowing)
+from quarry.llm import (bpe, hamming_search, jaccard_join, license_rules, license_scan, packing, passage_dedup,
+                        quality, suffix_sort, toxicity, warc, winnowing)
 
 RNG = np.random.default_rng(5)
 DOCS = "doc_id long, text string, score double, key string, id long"  # with clashing names
@@ -215,6 +215,44 @@ def test_license_scan(spark, empty):
     assert license_scan.scan(empty).count() == 0
 
 
+def matching_texts(parsed):
+    """Texts that a parsed pattern matches, at least one for each way through it."""
+    out = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            more = [chr(value)]
+        elif kind == "IN":
+            more = [chr(value[0][1]) if str(value[0][0]) == "LITERAL" else chr(value[0][1][0])
+                    if str(value[0][0]) == "RANGE" else "1"]
+        elif kind == "BRANCH":
+            more = [t for part in value[1] for t in matching_texts(part)]
+        elif kind == "SUBPATTERN":
+            more = matching_texts(value[3])
+        elif kind == "MAX_REPEAT":
+            more = [t * n for t in matching_texts(value[2]) for n in {value[0], max(1, value[0])}]
+        else:
+            more = ["x" if kind == "ANY" else ""]
+        out = [a + b for a in out for b in dict.fromkeys(more)]
+    return out
+
+
+def test_every_license_text_holds_a_keyword():
+    for rule in license_rules.rules():
+        for text in matching_texts(re._parser.parse(rule.pattern)):
+            assert re.search(rule.pattern, text), (rule, text)
+            assert any(k in text for k in rule.keywords), (rule, text)
+
+
+@pytest.mark.parametrize("text, label", [
+    ("Creative Commons Attribution-ShareAlike 4.0", "cc-by-sa"), ("TOUS DROITS RÉSERVÉS", "reserved"),
+    ("Alle Rechte vorbehalten", "reserved"), ("Todos los derechos reservados", "reserved"),
+    ("Commercial license agreement", "proprietary"), ("NCSA open source license", "ncsa"),
+    ("Do What The Fun You Want To Public License", "wtfpl")])
+def test_license_names_without_other_words(spark, text, label):
+    assert license_scan.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["labels"] == label
+
+
 @pytest.mark.parametrize("job, label, least", [(quality.quality_scores, "quality", 0.9), (toxicity.toxicity_scores, "toxic", 0.9)])
 def test_held_out_accuracy(spark, job, label, least):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

@@ -1,10 +1,12 @@
 """Document fingerprints by winnowing, in DataFrame functions only.
 
-A text is read as blank-separated words.  Every run of ``GRAM`` words has a
-hash; of every ``WINDOW`` consecutive hashes the smallest is kept, the
-rightmost of equal ones, together with its position.  Two texts that share
-``GRAM + WINDOW - 1`` consecutive words therefore share a kept hash, and the
-kept positions say where the match lies.
+A text is read as words between white space.  Where a script writes none, and in
+unbroken runs of more than ``LONGEST_WORD`` characters, each character is a
+word, so long texts have many words in any language and layout.  Every run of
+``GRAM`` words has a hash; of every ``WINDOW`` consecutive hashes the smallest
+is kept, the rightmost of equal ones, together with its position.  Two texts
+that share ``GRAM + WINDOW - 1`` consecutive words therefore share a kept hash,
+and the kept positions say where the match lies.
 
 A kept entry is one long: 34 bits of hash above 30 bits that fall as the
 position rises, so the smallest entry of a window is also the rightmost of
@@ -17,9 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import let, read_table
+from quarry.llm.common import UNSPACED, let, read_table
 
 GRAM, WINDOW = 4, 8
+LONGEST_WORD = 40
+_SPACE = r"\s\x{85}\p{Z}"
+WORD = rf"(?<![^{_SPACE}])[^{_SPACE}{UNSPACED}]{{1,{LONGEST_WORD}}}(?![^{_SPACE}])|[^{_SPACE}]"
 POSITION_BITS = 30
 LAST_POSITION = (1 << POSITION_BITS) - 1
 
@@ -37,7 +42,8 @@ def _window_minima(values: Column, width: int) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """The kept entries of a text in order of position (array of long)."""
-    words = F.transform(F.split(F.coalesce(text, F.lit("")), " "), lambda w: F.xxhash64(w))
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    words = let(found, lambda f: F.transform(F.when(F.size(f) > 0, f).otherwise(F.array(F.lit(""))), lambda w: F.xxhash64(w)))
     runs = let(words, lambda v: F.transform(v, lambda h, i: F.xxhash64(
         h, *[F.get(v, i + j) for j in range(1, GRAM)]).bitwiseOR(F.lit(LAST_POSITION)) - i))
     return F.array_distinct(_window_minima(runs, WINDOW))

@@ -195,6 +195,16 @@ def test_fingerprints(docs, empty):
     assert winnowing.fingerprint_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("joined", ["\n", "\t", ",", "\u3000", ""])
+def test_fingerprints_without_blanks(spark, joined):
+    letters = [chr(c) for c in np.random.default_rng(9).integers(0x4E00, 0x9FA0, 1200)]
+    texts = ["".join(letters[:600]), "".join(letters[600:])] if not joined else [
+        words(300, seed).replace(" ", joined) for seed in (10, 11)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in winnowing.fingerprint_documents(docs).collect():
+        assert row["near_edited"] > 0.5 > row["near_next"]
+
+
 def test_winnowing_keeps_the_smallest_of_each_window(spark):
     text = words(60, 8) + " " + words(60, 8)
     kept = spark.createDataFrame([(text,)], "text string").select(winnowing.fingerprint(F.col("text")).alias("k"))

@@ -9,6 +9,9 @@ backwards.  The logistic loss makes the output a probability.
 
 Features are the first letters of words (four, five and six bytes, and the
 first eight), A-Z lower-cased, hashed into buckets; each counts once per text.
+Of words of more than eight bytes the six and the eight bytes from every
+character on are features as well, so parts of compounds and texts in scripts
+without blanks count as words do.
 """
 
 from __future__ import annotations
@@ -31,26 +34,35 @@ DROP_FROM = 0.3
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_FIRST = np.ones(256, dtype=bool)  # bytes that begin a character
+_FIRST[128:192] = False
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _MASKS = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
 
 
 def buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and feature bucket of every word start (four rows a word)."""
+    """Text number and feature bucket of everything read: four rows a word start, two a place inside."""
     data = [(t or "").encode("utf-8", "replace") for t in texts]
     joined = np.frombuffer(b" ".join([*data, b" " * 8]), dtype=np.uint8)
     letter = _LETTER[joined]
     edge = np.flatnonzero(np.diff(letter, prepend=False))
     starts, ends = edge[::2], edge[1::2]
+    long = ends - starts > 8
+    inside = ends[long] - starts[long] - 4  # places after the first with four bytes left
+    begin = np.repeat(starts[long] + 1 - (np.cumsum(inside) - inside), inside) + np.arange(inside.sum())
+    whole = _FIRST[joined[begin]]
+    words = len(starts)
+    starts, ends = np.r_[starts, begin[whole]], np.r_[ends, np.repeat(ends[long], inside)[whole]]
     owner = np.searchsorted(np.cumsum([len(d) + 1 for d in data]), starts, side="right")
     word = np.lib.stride_tricks.sliding_window_view(_FOLD[joined], 8)[starts].copy().view("<u8").ravel()
     length = np.minimum(ends - starts, 8)
-    keys = []
-    for k in (4, 5, 6, 8):
-        key = (word & _MASKS[np.minimum(length, k)]) + np.uint64(k)
+    owners, keys = [], []
+    for k, places in ((4, words), (5, words), (6, len(word)), (8, len(word))):
+        owners.append(owner[:places])
+        key = (word[:places] & _MASKS[np.minimum(length[:places], k)]) + np.uint64(k)
         keys.append(((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)).astype(np.int64))
-    return np.tile(owner, 4), np.concatenate(keys)
+    return np.concatenate(owners), np.concatenate(keys)
 
 
 @dataclass(frozen=True)
@@ -65,7 +77,7 @@ class LinearModel:
         table = np.zeros(1 << BITS, dtype=np.float32)
         table[self.chosen] = self.weights
         out = []
-        for run in slices_of([t or "" for t in texts]):
+        for run in slices_of([t or "" for t in texts], 1_000_000):
             owner, bucket = buckets(run)
             counts = table[bucket] != 0
             pairs = np.unique(owner[counts] << BITS | bucket[counts])

@@ -278,3 +278,15 @@ def test_classifiers_without_labels(spark, docs):
     for module in (quality, toxicity):
         score = module.scorer(module.fit(docs, labels, F.lit(True)))
         assert all(0 <= r["s"] <= 1 for r in docs.select(score("text").alias("s")).collect())
+
+
+@pytest.mark.parametrize("insult, low, high", [
+    ("你是大笨蛋", 0x4E00, 0x9FA0), ("schwachkopf", 97, 123), ("болван", 0x430, 0x450)])
+def test_toxic_parts_of_long_words_count(insult, low, high):
+    # The texts are made up for the test: random letters, with a mild insult inside half of them.
+    rng = np.random.default_rng(12)
+    clean = ["".join(map(chr, rng.integers(low, high, 80))) for _ in range(1600)]
+    toxic = [t[:40] + insult + t[40:] for t in clean[:500]]
+    found = [[np.unique(toxicity.buckets([t])[1]) for t in part] for part in (toxic[:300], toxic[300:400] + clean[500:1400])]
+    model = toxicity.fit_non_negative(*found, prior=0.1)
+    assert model.scores(toxic[400:]).min() > toxicity.DROP_FROM > model.scores(clean[1400:]).max()

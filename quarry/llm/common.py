@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.session import work_path
 
@@ -83,3 +87,40 @@ def trained_dictionary(texts: list[bytes], size: int = 65_536, piece: int = 512)
         return zstandard.train_dictionary(size, pieces).as_bytes()
     except zstandard.ZstdError:
         return b"".join(texts)[-size:]
+
+
+# Bytes of a word stay, A-Z lower-cased; every other ASCII byte becomes a blank.
+WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32
+                   for b in range(256))
+
+
+def plain_words(text: str | None) -> bytes:
+    """The words of a text (letters, digits and everything beyond ASCII), lower-cased, between blanks."""
+    return (text or "").encode("utf-8", "replace").translate(WORD_BYTES)
+
+
+def running_total(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of the long column ``value`` over this row and all before it in ``order``.
+
+    Rows are dealt to tasks by ranges of ``order`` and written with the sums
+    within their range; the totals of the ranges, one row each, then move every
+    range up.  No task sees more than its range, however many rows there are.
+    """
+    schema = T.StructType([*df.schema.fields, T.StructField("_range", T.IntegerType()), T.StructField(out, T.LongType())])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, total = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            if batch.num_rows:
+                sums = pc.cumulative_sum(batch.column(value), start=total)
+                total = sums[-1].as_py()
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array([number] * batch.num_rows, pa.int32()), sums],
+                    [*batch.schema.names, "_range", out])
+
+    rows = staged(df.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(add, schema), "running")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_range").agg(F.max(out).alias("_total")).select(
+        "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    return (rows.join(F.broadcast(starts), "_range").withColumn(out, F.col(out) + F.col("_start"))
+            .drop("_range", "_start"))

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,7 @@ class Bpe:
     """One worker's tokenizer.  Encodings are little-endian unsigned 32-bit ids."""
 
     def __init__(self, path: str) -> None:
+        self._path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         byte_of, special = _byte_of(), {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -77,10 +79,21 @@ class Bpe:
         self._chunks = _Memo(self._chunk, KEPT_CHUNKS)
         self._joints = _Memo(lambda data: self.encode(data.decode()), KEPT_CHUNKS)
 
+    @functools.cached_property
+    def _slow(self) -> tokenizers.Tokenizer:
+        """The same tokenizer, slower, without a limit on runs of blanks."""
+        whole = tokenizers.Tokenizer.from_file(self._path)
+        whole.no_truncation()
+        whole.no_padding()
+        return whole
+
     def encode(self, text: str) -> bytes:
         """Ids of a text, encoded in one piece."""
         allowed = "all" if any(t in text for t in self._special) else set()
-        return self._core.encode_to_numpy(text, allowed_special=allowed, disallowed_special=()).tobytes()
+        try:
+            return self._core.encode_to_numpy(text, allowed_special=allowed, disallowed_special=()).tobytes()
+        except ValueError:  # the pattern's stack is too small for about a million blanks in a row
+            return np.array(self._slow.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _chunk(self, data: bytes) -> tuple[bytes, bytes | None, bytes]:
         """Bytes before the first safe place, ids between it and the last, the bytes after."""

@@ -5,13 +5,14 @@ estimated from toxic examples and unlabelled texts alone.  Unlabelled text is
 a mix of both classes, so the toxic examples' share of the negative loss,
 weighted with the class prior, is taken out of it; when that difference falls
 below zero the classifier has begun to memorize, and the step is taken
-backwards.  The logistic loss makes the output a probability.
+backwards.  Such steps raise every score, so the intercept is set last, on
+unlabelled texts that the weights haven't seen: their mean score is the prior.
 
 Features are the first letters of words (four, five and six bytes, and the
 first eight), A-Z lower-cased, hashed into buckets; each counts once per text.
 Of words of more than eight bytes the six and the eight bytes from every
 character on are features as well, so parts of compounds and texts in scripts
-without blanks count as words do.
+without blanks count as words do.  Punctuation beyond ASCII ends a word too.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import fold_of, labelled_texts, read_table, slices_of
+from quarry.llm.common import fold_of, labelled_texts, read_table, slices_of, staged
 
 SAMPLE_ROWS = 8_000  # toxic and unlabelled texts the model is fitted on, at most, each
 BITS = 20
@@ -38,6 +39,8 @@ _FIRST = np.ones(256, dtype=bool)  # bytes that begin a character
 _FIRST[128:192] = False
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
+# Leading bytes and length of characters that are punctuation: Latin-1, general, and Chinese and Japanese.
+_PUNCTUATION = ((0xC2, None, 2), (0xE2, 0x80, 3), (0xE2, 0x81, 3), (0xE3, 0x80, 3))
 _MASKS = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
 
 
@@ -46,6 +49,11 @@ def buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     data = [(t or "").encode("utf-8", "replace") for t in texts]
     joined = np.frombuffer(b" ".join([*data, b" " * 8]), dtype=np.uint8)
     letter = _LETTER[joined]
+    for first, second, size in _PUNCTUATION:
+        found = np.flatnonzero(joined == first)
+        found = found if second is None else found[joined[found + 1] == second]
+        for place in range(size):
+            letter[found + place] = False
     edge = np.flatnonzero(np.diff(letter, prepend=False))
     starts, ends = edge[::2], edge[1::2]
     long = ends - starts > 8
@@ -86,22 +94,40 @@ class LinearModel:
         return np.concatenate(out) if out else np.zeros(0)
 
 
+def informative(in_p: np.ndarray, in_u: np.ndarray, n_p: int, n_u: int) -> np.ndarray:
+    """Positions that toxic texts hold far more often than unlabelled text explains.
+
+    ``in_p`` and ``in_u`` count the toxic and the unlabelled texts that hold a
+    bucket.  The measure is the log-likelihood ratio; at most ``FEATURES`` are
+    chosen.  They only ever speak for toxicity, so a long text can't talk its
+    way out of it.
+    """
+    expected = n_p * (in_u + 0.5) / n_u
+    evidence = np.where(in_p > expected, in_p * np.log(np.maximum(in_p, 1) / expected) - in_p + expected, 0)
+    chosen = np.sort(np.argsort(-evidence, kind="stable")[:FEATURES])
+    return chosen[evidence[chosen] > EVIDENCE]
+
+
+def intercept(totals: np.ndarray, prior: float) -> float:
+    """The intercept at which texts with these weight totals have ``prior`` as mean score."""
+    low, high = -30.0 - float(totals.max(initial=0)), 30.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        mean = (1 / (1 + np.exp(-np.clip(totals + middle, -30, 30)))).mean()
+        low, high = (low, middle) if mean > prior else (middle, high)
+    return low
+
+
 def fit_non_negative(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
                      steps: int = 400, rate: float = 0.05, penalty: float = 1e-4) -> LinearModel:
     """Minimize the non-negative risk by gradient steps with Adam's scaling.
 
     ``positive`` and ``unlabelled`` hold the distinct buckets of each text.
-    The buckets kept are those that toxic texts hold far more often than their
-    frequency in unlabelled text explains (log-likelihood ratio).  They only
-    ever speak for toxicity, so a long text can't talk its way out of it.
+    Every fifth unlabelled text is kept for the intercept.
     """
     size = 1 << BITS
-    in_p = np.bincount(np.concatenate(positive), minlength=size)
-    in_u = np.bincount(np.concatenate(unlabelled), minlength=size)
-    expected = len(positive) * (in_u + 0.5) / len(unlabelled)
-    evidence = np.where(in_p > expected, in_p * np.log(np.maximum(in_p, 1) / expected) - in_p + expected, 0)
-    chosen = np.sort(np.argsort(-evidence, kind="stable")[:FEATURES])
-    chosen = chosen[evidence[chosen] > EVIDENCE]
+    chosen = informative(*(np.bincount(np.concatenate(part), minlength=size) for part in (positive, unlabelled)),
+                         len(positive), len(unlabelled))
     place = np.full(size, -1)
     place[chosen] = np.arange(len(chosen))
 
@@ -110,7 +136,8 @@ def fit_non_negative(positive: list[np.ndarray], unlabelled: list[np.ndarray], p
         column = place[np.concatenate(found)]
         return row[column >= 0], column[column >= 0], len(found)
 
-    data = sparse(positive), sparse(unlabelled)
+    apart = unlabelled[::5] if len(unlabelled) >= 50 else unlabelled
+    data = sparse(positive), sparse([u for i, u in enumerate(unlabelled) if i % 5 or apart is unlabelled])
     w, b = np.zeros(len(chosen)), float(np.log(prior / (1 - prior)))
     first, second = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for t in range(1, steps + 1):
@@ -131,7 +158,8 @@ def fit_non_negative(positive: list[np.ndarray], unlabelled: list[np.ndarray], p
         first, second = 0.9 * first + 0.1 * grad, 0.99 * second + 0.01 * grad ** 2
         step = rate * first / (1 - 0.9 ** t) / (np.sqrt(second / (1 - 0.99 ** t)) + 1e-8)
         w, b = np.maximum(w - step[:-1], 0), b - step[-1]
-    return LinearModel(chosen, w.astype(np.float32), float(b))
+    row, column, texts = sparse(apart)
+    return LinearModel(chosen, w.astype(np.float32), intercept(np.bincount(row, w[column], minlength=texts), prior))
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, prior: float | None = None,
@@ -152,14 +180,28 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, prior: float | None =
     drawn = docs.filter(learn & F.col("text").isNotNull() & (
         F.pmod(F.xxhash64("doc_id", F.lit("unlabelled")), F.lit(1 << 30)) < int(share * (1 << 30))))
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf("array<int>")
     def distinct_buckets(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(buckets([t])[1]).astype(np.int32).tobytes() for t in texts])
+        return pd.Series([np.unique(buckets([t])[1]).astype(np.int32) for t in texts])
 
-    found = [[np.frombuffer(b, dtype=np.int32) for b in part.select(
-        distinct_buckets("text").alias("b")).toPandas()["b"]] for part in (confirmed, drawn)]
-    if not found[0] or not found[1]:
+    texts = staged(confirmed.select("text", F.lit(True).alias("toxic"))
+                   .unionByName(drawn.select("text", F.lit(False).alias("toxic")))
+                   .select("toxic", distinct_buckets("text").alias("buckets")), "buckets")
+    n_p, n_u = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not n_p or not n_u:
         return LinearModel(np.zeros(0, int), np.zeros(0, np.float32), float(np.log(prior / (1 - prior))))
+    # at most one row for each of the 2 ** BITS buckets, then the chosen buckets of each text
+    held = (texts.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket")
+            .agg(F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("u"))
+            .filter("p > 0").orderBy("bucket").toPandas())
+    wanted = held["bucket"].to_numpy()[informative(held["p"].to_numpy(), held["u"].to_numpy(), n_p, n_u)]
+
+    @F.pandas_udf("binary")
+    def chosen_buckets(found: pd.Series) -> pd.Series:
+        return pd.Series([np.intersect1d(b, wanted).astype(np.int32).tobytes() for b in found])
+
+    rows = texts.select("toxic", chosen_buckets("buckets").alias("b")).toPandas().sort_values("b")
+    found = [[np.frombuffer(b, dtype=np.int32) for b in rows["b"][rows["toxic"] == side]] for side in (True, False)]
     return fit_non_negative(*found, prior)
 
 

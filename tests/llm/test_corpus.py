@@ -131,6 +131,18 @@ def test_encoding_equals_the_tokenizers_library(docs):
     assert found[13]["decoded_sha256"] == hashlib.sha256(TEXTS[13].encode()).hexdigest()
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\r\n"])
+def test_two_million_blanks_in_a_row(spark, blank):
+    text = "start" + blank * (2_000_000 // len(blank)) + "end " + words(40, 50)
+    path = bpe.tokenizer_path()
+    ids = pytest.importorskip("tokenizers").Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = bpe.encoding_digests(docs, path).first()
+    assert found["ids_sha256"] == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+    assert found["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+    assert packing.pack(docs, path).agg(F.sum("length")).first()[0] == len(ids) + 1
+
+
 def test_packing_places_every_id_once(docs, empty):
     path = bpe.tokenizer_path()
     mine, held, covered = bpe.Bpe(path), {}, {}
@@ -290,3 +302,25 @@ def test_toxic_parts_of_long_words_count(insult, low, high):
     found = [[np.unique(toxicity.buckets([t])[1]) for t in part] for part in (toxic[:300], toxic[300:400] + clean[500:1400])]
     model = toxicity.fit_non_negative(*found, prior=0.1)
     assert model.scores(toxic[400:]).min() > toxicity.DROP_FROM > model.scores(clean[1400:]).max()
+
+
+def test_punctuation_beyond_ascii_ends_a_word():
+    # "idiot" is a mild insult that stands for a toxic word in this test
+    plain = set(toxicity.buckets(["idiot"])[1].tolist())
+    for text in ("\u201cidiot\u201d", "\u00abidiot\u00bb", "you\u2014idiot\u2026", "\u300cidiot\u300d", "\u00a0idiot\u00a0"):
+        assert plain <= set(toxicity.buckets([text])[1].tolist())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_clean_documents_stay(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    clean = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).filter("toxic = 0").join(docs, "doc_id")
+    kept = toxicity.drop_toxic(spark, docs, root).join(clean.select("doc_id"), "doc_id", "left_semi")
+    assert kept.count() > 0.9 * clean.count()
+
+
+def test_intercept_gives_the_prior_as_mean():
+    totals = np.append(np.zeros(900), RNG.exponential(9, 100))
+    for prior in (0.01, 0.12, 0.6):
+        assert (1 / (1 + np.exp(-totals - toxicity.intercept(totals, prior)))).mean() == pytest.approx(prior, rel=1e-6)

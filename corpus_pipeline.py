@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.bpe import tokenizer_path
-from quarry.llm.common import read_table, staged
+from quarry.llm.common import read_table
 from quarry.llm.jaccard_join import keep_one_of_each
 from quarry.llm.packing import pack
 from quarry.llm.passage_dedup import drop_repeated_passages
 from quarry.llm.quality import keep_good
 from quarry.llm.toxicity import drop_toxic
+from quarry.session import staged
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ normal CDF is cheap enough to apply to every row of a table.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -89,6 +90,43 @@ def t_quantile(q: float, df: float) -> float:
     return 0.5 * (lo + hi)
 
 
+def gamma_share(a: float, x: float) -> float:
+    """Regularized lower incomplete gamma function P(a, x), for a > 0 and x >= 0."""
+    if x <= 0.0:
+        return 0.0
+    front = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if front == 0.0:  # far out on one side or the other
+        return 1.0 if x > a else 0.0
+    if x < a + 1.0:
+        term = total = 1.0 / a
+        n = a
+        while term > total * 1e-17:
+            n += 1.0
+            term *= x / n
+            total += term
+        return min(1.0, front * total)
+    b = x + 1.0 - a
+    c, d = 1e300, 1.0 / b
+    h = d
+    for i in range(1, 10_000_000):
+        an = -i * (i - a)
+        b += 2.0
+        d = 1.0 / (an * d + b)
+        c = b + an / c
+        h *= d * c
+        if abs(d * c - 1.0) < 1e-16:
+            break
+    return max(0.0, 1.0 - front * h)
+
+
+@functools.lru_cache(maxsize=10_000)
+def poisson_point_and_tail(k: float, lam: float) -> tuple[float, float]:
+    """P(X = k) and P(X >= k) for X ~ Poisson(lam), at a cost that doesn't grow with k."""
+    if lam <= 0.0:
+        return float(k == 0), float(k == 0)
+    return math.exp(k * math.log(lam) - lam - math.lgamma(k + 1.0)), gamma_share(k, lam) if k > 0 else 1.0
+
+
 def _map2(fn, a: pd.Series, b: pd.Series) -> pd.Series:
     out = [fn(float(x), float(y)) if pd.notna(x) and pd.notna(y) else None
            for x, y in zip(a, b)]
@@ -113,6 +151,18 @@ def _std_normal_cdf_udf(z: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+@F.pandas_udf(T.StructType([T.StructField("point", T.DoubleType()), T.StructField("tail", T.DoubleType())]))
+def _poisson_udf(k: pd.Series, lam: pd.Series) -> pd.DataFrame:
+    rows = [poisson_point_and_tail(float(a), float(b)) if pd.notna(a) and pd.notna(b) and a >= 0 else (None, None)
+            for a, b in zip(k, lam)]
+    return pd.DataFrame(rows, columns=["point", "tail"], dtype="float64")
+
+
+def poisson(k: Column, lam: Column) -> Column:
+    """Struct of ``point`` = P(X = k) and ``tail`` = P(X >= k) for X ~ Poisson(lam)."""
+    return _poisson_udf(k.cast("double"), lam.cast("double"))
+
+
 def student_t_p_two_sided(t: Column, df: Column) -> Column:
     """Two-sided p-value of a t statistic; NULL where either input is NULL."""
     return _t_p_udf(t.cast("double"), df.cast("double"))

@@ -25,7 +25,9 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.order import exact_quantiles
 from quarry.operators.relational import row_number_within
+from quarry.session import cut_lineage, right_size
 
 SEED = 42
 
@@ -47,9 +49,9 @@ class Preparation:
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: str | None = None,
             scale: bool = True, drop_first: bool = False) -> "Preparation":
-        aggs = [F.percentile(F.col(c).cast("double"), 0.5).alias(f"med_{c}") for c in numeric]
-        med = train.agg(*aggs).first()
-        medians = {c: med[f"med_{c}"] for c in numeric}
+        pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in numeric])
+        found = exact_quantiles(train.select(F.inline(pairs)), ["name"], "value", [0.5]).collect()  # a row per column
+        medians = dict.fromkeys(numeric) | {r["name"]: r["quantiles"][0] for r in found}
         filled = train.select(*[F.coalesce(F.col(c).cast("double"), F.lit(medians[c]))
                                 .alias(c) for c in numeric])
         st = filled.agg(*[F.avg(c).alias(f"m_{c}") for c in numeric],
@@ -112,6 +114,32 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int = 5,
         .drop("_h", "_rn")
 
 
+def cross_fitted(df: DataFrame, key: str, label: str, estimator, folds: int = 5, out: str = "probability",
+                 seed: int = SEED) -> DataFrame:
+    """Probability of label 1 for every row, from a model that never saw it.
+
+    Rows with a label are dealt to ``folds`` with near-equal shares of each
+    label, and each fold is scored by ``estimator`` fitted on the others; rows
+    without one are scored by a fit on all that have one.  The estimator is a
+    pipeline that holds the preparation too, so a fold never shapes the
+    medians or levels it is scored with.  Where a training side lacks one of
+    the labels, its share of label 1 is the score (one half without labels).
+    """
+    known = stratified_folds(df.where(F.col(label).isNotNull()), key, label, folds, seed)
+    known = right_size(cut_lineage(known)).cache()
+    sides = [(known.where(F.col("fold") != f), known.where(F.col("fold") == f)) for f in range(folds)]
+    sides.append((known, df.where(F.col(label).isNull()).withColumn("fold", F.lit(None).cast("int"))))
+    scored = None
+    for train, rest in sides:
+        n, ones = train.agg(F.count(F.lit(1)), F.sum(label)).first()
+        if n and 0 < ones < n:
+            part = positive_probability(estimator.fit(train).transform(rest)).select(*df.columns, F.col("p1").alias(out))
+        else:
+            part = rest.select(*df.columns, F.lit(ones / n if n else 0.5).alias(out))
+        scored = part if scored is None else scored.unionByName(part)
+    return scored
+
+
 def positive_probability(pred: DataFrame) -> DataFrame:
     """Adds ``p1`` = probability of class 1 from MLlib's probability vector."""
     return pred.withColumn("p1", vector_to_array("probability")[1])

@@ -9,7 +9,7 @@ statistics and applying never shuffles.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,6 +86,14 @@ def median_exact(col: Column) -> Column:
     return F.percentile(col.cast("double"), 0.5)
 
 
+def encode_mapping(col: Column, codes: Mapping[str, int]) -> Column:
+    """The code of each value that equals a key of ``codes`` exactly, else NULL."""
+    out = F.lit(None).cast("int")
+    for value, code in codes.items():
+        out = F.when(col == value, code).otherwise(out)
+    return out
+
+
 def most_frequent(df: DataFrame, col: str):
     """The most frequent non-NULL value (the smallest among ties), or None."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, staged
 
 AUDIT_COLUMNS = ["table_name", "column_name", "check", "bad_rows"]
 
@@ -23,8 +23,8 @@ def key_audit(tables: Mapping[str, DataFrame], primary_keys: Mapping[str, str],
       (every such row counts).  Partial aggregation collapses repeats before
       the shuffle, so a hot key costs one row per map task.
     * ``null``: rows with a NULL in the key column.
-    * ``orphan``: rows whose non-NULL foreign key has no parent row; an
-      anti-join against the parent's distinct keys.
+    * ``orphan``: rows whose non-NULL foreign key has no parent row; the rows
+      are counted per key first, so the anti-join sees a hot key once.
     """
     parts: list[DataFrame] = []
     fks = list(foreign_keys)
@@ -44,9 +44,9 @@ def key_audit(tables: Mapping[str, DataFrame], primary_keys: Mapping[str, str],
                                 F.lit("duplicate").alias("check"), "bad_rows"))
     for child, col, parent, parent_key in fks:
         keys = tables[parent].select(F.col(parent_key).alias(col)).distinct()
-        orphans = (tables[child].select(col).where(F.col(col).isNotNull())
+        orphans = (tables[child].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
                    .join(keys, col, "left_anti")
-                   .agg(F.count(F.lit(1)).alias("bad_rows")))
+                   .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("bad_rows")))
         parts.append(orphans.select(F.lit(child).alias("table_name"),
                                     F.lit(col).alias("column_name"),
                                     F.lit("orphan").alias("check"), "bad_rows"))
@@ -191,12 +191,78 @@ def join_theta(left: DataFrame, right: DataFrame, keys: Sequence[str], cond: Col
                how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` plus a residual condition (for example a hire
     date before the manager's).  The equality keeps it a hash or sort-merge
-    join; only the residual is checked per matching pair."""
-    eq = None
-    for k in keys:
-        c = left[k] == right[k]
-        eq = c if eq is None else eq & c
-    return left.join(right, eq & cond if eq is not None else cond, how)
+    join; only the residual is checked per matching pair.
+
+    ``cond`` may name the sides ``l`` and ``r``, as in
+    ``F.col("l.hired") < F.col("r.hired")``, which also tells them apart when a
+    table is joined with itself.  Without keys use :func:`join_ranges`.
+    """
+    eq = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys]
+    return left.alias("l").join(right.alias("r"), [*eq, cond], how)
+
+
+def join_ranges(points: DataFrame, ranges: DataFrame, point: str, low: str, high: str,
+                keys: Sequence[str] = (), other: str = "other_", bits: int = 32) -> DataFrame:
+    """Pairs of a point and a range that holds it: ``low <= point <= high``.
+
+    The three columns are whole numbers from 0 to 2^bits - 1; a NULL bound
+    leaves its side open, a NULL point matches nothing.  Columns of ``ranges``
+    get the prefix ``other``, so a table can be joined with itself.
+
+    A range is cut into at most two blocks per power of two, each aligned to
+    its size, and a point lies in one block of each size.  The join is thus an
+    equality on blocks, split and spread like any other, and a pair meets in
+    exactly one block: no pair is tested in vain and none comes twice.
+    """
+    last = (1 << bits) - 1
+    size = F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("_size")
+    named = ranges.select(*[F.col(c).alias(other + c) for c in ranges.columns])
+    bounds = named.select("*", F.greatest(F.coalesce(F.col(other + low).cast("long"), F.lit(0)), F.lit(0)).alias("_low"),
+                          (F.least(F.coalesce(F.col(other + high).cast("long"), F.lit(last)), F.lit(last)) + 1)
+                          .alias("_end"), size)
+    first, end = F.expr("shiftright(_low + shiftleft(1L, _size) - 1, _size)"), F.expr("shiftright(_end, _size)")
+    pieces = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1)))
+    cut = bounds.where(first < end).select(*named.columns, "_size", F.explode(pieces).alias("_block"))
+    cut = staged(cut, "ranges")
+    sizes = [r["_size"] for r in cut.select("_size").distinct().collect()]  # bits + 1 at most
+    spread = points.select("*", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("_size"))
+    spread = spread.withColumn("_block", F.expr(f"shiftright(cast(`{point}` as bigint), _size)"))
+    on = [F.col(f"p.{c}") == F.col(f"r.{c}") for c in ("_size", "_block")]
+    on += [F.col(f"p.{k}") == F.col(f"r.{other}{k}") for k in keys]
+    return spread.alias("p").join(cut.alias("r"), on).select(
+        *[f"p.{c}" for c in points.columns], *[f"r.{c}" for c in named.columns])
+
+
+def rows_like_one(df: DataFrame, which: Column, col: str, name: str) -> DataFrame:
+    """Rows that share ``col`` with the one row for which ``which`` holds.
+
+    No rows if there is none or its value is NULL; ``ValueError`` if there are
+    several, even if their values agree.
+    """
+    found = df.where(which).select(col).limit(2).collect()
+    if len(found) > 1:
+        raise ValueError(f"more than one {name}")
+    value = found[0][0] if found else None
+    return df.where(F.col(col) == F.lit(value)) if value is not None else df.limit(0)
+
+
+def merge_map_rows(df: DataFrame, by: Sequence[str], maps: str, order: Sequence[str],
+                   out: str = "merged") -> DataFrame:
+    """One map per group from the maps of its rows; of a key that several rows
+    hold, the row that is last in ``order`` wins.
+
+    Entries are compared key by key before anything is collected, so a group
+    costs as much as its distinct keys, however many rows it has.  NULL maps
+    count as empty; a group of such rows has an empty map.
+    """
+    entries = (df.select(*by, F.struct(*order).alias("_at"), F.explode(maps).alias("_key", "_value"))
+               .groupBy(*by, "_key").agg(F.max_by(F.struct("_value"), "_at").alias("_last")))
+    merged = entries.groupBy(*by).agg(F.map_from_entries(F.collect_list(
+        F.struct("_key", F.col("_last._value").alias("_value")))).alias(out))
+    same = [F.col(f"g.{k}").eqNullSafe(F.col(f"m.{k}")) for k in by]
+    empty = F.map_from_arrays(F.array(), F.array()).cast(merged.schema[out].dataType)
+    return (df.select(*by).distinct().alias("g").join(merged.alias("m"), same, "left")
+            .select(*[f"g.{k}" for k in by], F.coalesce(f"m.{out}", empty).alias(out)))
 
 
 def semi_join(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:

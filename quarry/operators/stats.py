@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import distributions as dist
+from quarry.operators.order import exact_quantiles
 
 
 def _by(by: str | Sequence[str] | None) -> list[str]:
@@ -93,14 +94,14 @@ def central_tendency(df: DataFrame, value: str, by: str | Sequence[str] | None =
     """Mean, median and mode; among equally frequent values the smallest wins.
 
     The mode is two aggregations: counts per (group, value), then per group
-    the maximum of ``(count, −value)``; no group's values are ever gathered
-    in one place.
+    the maximum of ``(count, −value)``; the median comes from running counts.
+    No group's values are ever gathered in one place.
     """
     keys = _by(by)
     counted = _value_counts(df, value, keys)
-    stats = counted.groupBy(*keys).agg(
-        F.percentile(F.col("v"), 0.5, F.col("c")).alias("median"),
-        F.max(F.struct(F.col("c"), (-F.col("v")).alias("neg"))).alias("_best"))
+    best = counted.groupBy(*keys).agg(F.max(F.struct(F.col("c"), (-F.col("v")).alias("neg"))).alias("_best"))
+    medians = exact_quantiles(df, keys, value, [0.5]).select(*keys, F.col("quantiles")[0].alias("median"))
+    stats = join_groups(best, medians, keys)
     means = (df.where(F.col(value).isNotNull()).groupBy(*keys)
              .agg(F.avg(F.col(value).cast("double")).alias("mean")))
     return join_groups(means, stats, keys).select(
@@ -356,22 +357,9 @@ def ttest_one_sample(df: DataFrame, value: str, mu: float,
 
 
 def poisson_scores(df: DataFrame, count: str, lam: Column) -> DataFrame:
-    """Adds ``pmf`` = P(X = k) and ``upper`` = P(X ≥ k) for X ~ Poisson(λ).
-
-    Both come from the recurrence p(i+1) = p(i)·λ/(i+1) folded over
-    ``0..k`` inside one row, so no factorial or log-gamma is needed.
-    """
-    k = F.col(count)
-    acc = F.aggregate(
-        F.sequence(F.lit(0), k.cast("int")),
-        F.struct(F.lit(0.0).alias("cdf_below"), F.exp(-lam).alias("p"),
-                 F.lit(0).alias("i")),
-        lambda s, i: F.struct(
-            F.when(i < k, s["cdf_below"] + s["p"]).otherwise(s["cdf_below"]).alias("cdf_below"),
-            F.when(i < k, s["p"] * lam / (i + 1)).otherwise(s["p"]).alias("p"),
-            (i + 1).alias("i")))
-    return df.withColumn("_acc", acc).withColumn("pmf", F.col("_acc.p")).withColumn(
-        "upper", F.greatest(F.lit(0.0), 1.0 - F.col("_acc.cdf_below"))).drop("_acc")
+    """Adds ``pmf`` = P(X = k) and ``upper`` = P(X ≥ k) for X ~ Poisson(λ)."""
+    return df.withColumn("_p", dist.poisson(F.col(count), lam)).select(
+        *df.columns, F.col("_p.point").alias("pmf"), F.col("_p.tail").alias("upper"))
 
 
 def normal_scores(df: DataFrame, value: str, by: str | Sequence[str]) -> DataFrame:

@@ -64,3 +64,28 @@ WHERE prev_max IS NULL OR ts >= prev_max - INTERVAL 1 HOUR
 """
 
 STREAM_ACCOUNT_LEDGER_SQL = _replay(_ON_TIME) + _FINAL
+
+ACCOUNT_STATEMENTS_SQL = f"""
+WITH l AS ({ACCOUNT_LEDGER_SQL}),
+m AS (SELECT account_id, CAST(date_trunc('month', ts) AS DATE) AS month,
+             COALESCE(SUM(amount) FILTER (WHERE status = 'accepted' AND lower(trim(kind)) = 'deposit'), 0) AS deposits,
+             COALESCE(SUM(amount) FILTER (WHERE status = 'accepted' AND lower(trim(kind)) = 'withdrawal'), 0)
+               AS withdrawals,
+             COUNT(*) FILTER (WHERE status = 'rejected') AS rejected
+      FROM l GROUP BY ALL),
+c AS (SELECT account_id, CAST(unnest(generate_series(MIN(month), MAX(month), INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM m GROUP BY account_id),
+f AS (SELECT c.account_id, c.month, COALESCE(deposits, 0) AS deposits, COALESCE(withdrawals, 0) AS withdrawals,
+             COALESCE(rejected, 0) AS rejected
+      FROM c LEFT JOIN m USING (account_id, month)),
+t AS (SELECT *, SUM(deposits - withdrawals) OVER (PARTITION BY account_id ORDER BY month) AS closing FROM f)
+SELECT account_id, month, closing - deposits + withdrawals AS opening, deposits, withdrawals, rejected, closing FROM t
+"""
+
+LEDGER_JOURNAL_SQL = f"""
+WITH l AS ({ACCOUNT_LEDGER_SQL}),
+j AS (SELECT *, CASE WHEN lower(trim(kind)) = 'deposit' THEN amount ELSE -amount END AS change FROM l
+      WHERE status = 'accepted' AND lower(trim(kind)) IN ('deposit', 'withdrawal'))
+SELECT event_id, row_number() OVER w AS journal_no, account_id, ts, change, SUM(change) OVER w AS cash_total
+FROM j WINDOW w AS (ORDER BY ts, event_id)
+"""

@@ -9,13 +9,14 @@ line table once so that a batch of reports reads it instead of re-joining;
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import band, join_peers, key_audit, sample_rows
 from quarry.plans import sales
-from quarry.session import work_path
+from quarry.session import checkpoint_root, work_path
 from quarry.sources import files
 from quarry.sources.tables import (MARKETPLACE, MARKETPLACE_FOREIGN_KEYS, SCHEMAS,
                                    Tables, load)
@@ -102,7 +103,9 @@ def ingest(spark: SparkSession, source_root: str, out_root: str) -> DataFrame:
 
 
 def sales_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return ingest(spark, root, work_path(spark, "sales-ingest"))
+    """:func:`ingest` into a folder that belongs to the source, so a rerun replaces its output."""
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return ingest(spark, root, f"{checkpoint_root(spark)}/sales-ingest-{name}")
 
 
 def build_line_table(spark: SparkSession, root: str, out_path: str) -> DataFrame:

@@ -8,6 +8,8 @@ seeded hash of their id; models train on one side and predict the other.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators import evaluation as ev
 from quarry.operators import models as m
+from quarry.operators.kernel import Candidate, fit_kernel_regression
 from quarry.operators.prep import hash_fraction, split_label
 from quarry.operators.stats import _by
+from quarry.operators.trees import tree_predictions
 from quarry.session import cut_lineage, right_size, work_path
 from quarry.sources import files
 from quarry.sources.tables import Tables
@@ -105,6 +109,47 @@ def regress_forest(spark: SparkSession, root: str) -> DataFrame:
     return _predictions(fit_forest(d), d)
 
 
+def regress_tree(spark: SparkSession, root: str, depths=(3, 6, None), leaves=(1, 3), folds: int = 3) -> DataFrame:
+    """Regression tree, depth and leaf size chosen by mean R² over the folds."""
+    d = PriceData(spark, root)
+
+    found = None
+    for depth, leaf, fold in itertools.product(depths, leaves, range(folds)):
+        part = tree_predictions(d.train.where(F.col("fold") != fold), d.train.where(F.col("fold") == fold),
+                                "product_id", depth, leaf)
+        part = part.select(F.lit(f"{depth} {leaf}").alias("tried"), F.lit(fold).alias("fold"), "label", "prediction")
+        found = part if found is None else found.unionByName(part)
+    spread = F.var_pop("label") * F.count("label")
+    r2 = 1 - F.try_divide(F.sum((F.col("label") - F.col("prediction")) ** 2), spread)
+    scores = {r["tried"]: r["r2"] for r in found.groupBy("tried", "fold").agg(r2.alias("r2"))
+              .groupBy("tried").agg(F.avg("r2").alias("r2")).collect()}
+    depth, leaf = max(itertools.product(depths, leaves), key=lambda c: scores.get(f"{c[0]} {c[1]}") or 0.0)
+    return tree_predictions(d.train, d.test, "product_id", depth, leaf).select(
+        "product_id", F.col("label").alias("price"), "prediction")
+
+
+def regress_kernel(spark: SparkSession, root: str, costs=(0.1, 1.0, 10.0), epsilons=(0.01, 0.1)) -> DataFrame:
+    """Support-vector regression with a radial kernel, tuned by mean R² over the folds.
+
+    Numbers and the price itself are standardized.  The kernel's reach is one
+    over the number of features, or that over the variance of their values.
+    """
+    rows = cut_lineage(price_rows(Tables(spark, root)))
+    train = rows.where(F.col("split") == "train")
+    prep = m.Preparation.fit(train, NUMERIC, "category")
+    rows = right_size(cut_lineage(prep.apply(rows))).cache()
+    train = rows.where(F.col("split") == "train")
+    mean, sd = train.agg(F.avg("label"), F.stddev_pop("label")).first()
+    sd = sd or 1.0
+    f = len(prep.names())
+    variance = train.select(F.explode("features").alias("x")).agg(F.var_pop("x")).first()[0] or 1.0
+    candidates = [Candidate(c, e, g) for c in costs for e in epsilons for g in (1 / f, 1 / (f * variance))]
+    scaled = train.withColumn("label", (F.col("label") - mean) / sd)
+    model, _ = fit_kernel_regression(scaled, candidates)
+    return rows.where(F.col("split") == "test").select(
+        "product_id", F.col("label").alias("price"), (model.column(F.col("features")) * sd + mean).alias("prediction"))
+
+
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     return ev.regression_metrics(regress_linear(spark, root), "price", "prediction")
 

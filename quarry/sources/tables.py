@@ -69,6 +69,23 @@ SCHEMAS: dict[str, T.StructType] = {
     "ledger_txns": _schema(("event_id", T.LongType()), ("account_id", T.LongType()),
                            ("ts", TS), ("kind", T.StringType()), ("amount", T.LongType()),
                            ("received_at", TS)),
+    # staff register
+    "departments": _schema(("department_id", T.LongType()), ("department_name", T.StringType()),
+                           ("location_id", T.LongType()), ("street_address", T.StringType()),
+                           ("city", T.StringType())),
+    "employees": _schema(("employee_id", T.LongType()), ("first_name", T.StringType()),
+                         ("last_name", T.StringType()), ("email", T.StringType()),
+                         ("phone", T.StringType()), ("hire_date", T.DateType()),
+                         ("job_id", T.LongType()), ("job_title", T.StringType()),
+                         ("salary", MONEY), ("commission_pct", T.DecimalType(4, 2)),
+                         ("manager_id", T.LongType()), ("department_id", T.LongType())),
+    # card business
+    "card_clients": _schema(("client_id", T.LongType()), ("attrition_flag", T.StringType()),
+                            ("age", T.IntegerType()), ("card_category", T.StringType()),
+                            ("income_band", T.StringType()), ("months_on_book", T.IntegerType()),
+                            ("months_inactive", T.IntegerType()), ("contacts", T.IntegerType()),
+                            ("credit_limit", MONEY), ("balance", MONEY),
+                            ("purchases", T.IntegerType()), ("spend", MONEY)),
     # warehouse star schema
     "region": _schema(("r_regionkey", T.IntegerType()), ("r_name", T.StringType())),
     "nation": _schema(("n_nationkey", T.IntegerType()), ("n_name", T.StringType()),

@@ -3,10 +3,15 @@
 Events are grouped by ``session_id`` and handled by
 ``applyInPandasWithState`` in arrival order: ``start`` opens the session's
 state with its role, each valid ``answer`` updates the latest answer per
-question, and ``finish`` emits the outcome and removes the state.  Events of
-unknown (or closed) sessions and answers to questions outside the role's bank
-are emitted as rejections instead.  State lives in the streaming checkpoint,
-so a restarted query resumes with every open session intact.
+question, and ``finish`` emits the outcome and removes role and answers.
+Events of unknown (or closed) sessions and answers to questions outside the
+role's bank are emitted as rejections instead.  State lives in the streaming
+checkpoint, so a restarted query resumes with every open session intact.
+
+What a session leaves behind are the ids of its events, so that one delivered
+again can't open it anew.  They go ``KEEP_DAYS`` after the session's last
+event, and so does all state of a session that was never finished; the state
+therefore holds recent sessions only, however long the stream runs.
 
 The question bank is a fixed dimension (a handful of roles); it is shipped
 to the tasks as a small dictionary of model-answer and keyword vectors, and
@@ -30,6 +35,7 @@ from quarry.functions.text import norm_key
 PASS_SCORE = 0.6
 PASS_RATIO = 0.6
 EPS = 1e-8
+KEEP_DAYS = 30  # arrivals further behind the latest one than this are dropped
 CLOSED = ""  # stands for the answers of a session that isn't open
 
 OUTPUT = T.StructType([
@@ -82,6 +88,9 @@ def _row(**kw) -> dict:
 def session_handler(bank: dict):
     def handle(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         (session_id,) = key
+        if state.hasTimedOut:
+            state.remove()
+            return
         events = pd.concat(list(pdfs), ignore_index=True).sort_values(
             ["received_at", "event_id"], kind="stable")
         if state.exists:
@@ -130,7 +139,9 @@ def session_handler(bank: dict):
                 out.append(_row(record="rejected", session_id=session_id, event_id=eid,
                                 reason="unexpected_event"))
         # a closed session keeps its event ids, so a late re-delivery can't reopen it
-        state.update((role, json.dumps(answers) if open_ else CLOSED, json.dumps(sorted(seen))))
+        state.update((role if open_ else None, json.dumps(answers) if open_ else CLOSED, json.dumps(sorted(seen))))
+        last = int(pd.Timestamp(events["received_at"].max()).timestamp() * 1000)
+        state.setTimeoutTimestamp(max(last, state.getCurrentWatermarkMs()) + KEEP_DAYS * 86_400_000)
         yield pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields])
     return handle
 
@@ -139,9 +150,10 @@ def progress(events: DataFrame, bank: dict) -> DataFrame:
     """Outcome and rejection records of a (streaming) event table."""
     cols = ["event_id", "session_id", "kind", "ts", "received_at", "role",
             "question_index", "answer_vec"]
-    return (events.select(*cols).groupBy("session_id")
+    arrived = F.col("received_at").cast("timestamp").alias("arrived")  # a watermark needs this type
+    return (events.select(*cols, arrived).withWatermark("arrived", f"{KEEP_DAYS} days").groupBy("session_id")
             .applyInPandasWithState(session_handler(bank), OUTPUT, STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+                                    GroupStateTimeout.EventTimeTimeout))
 
 
 class SessionSink:

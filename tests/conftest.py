@@ -16,7 +16,8 @@ from quarry.session import build_session
 TABLES = ["shop_categories", "sellers", "product_catalog", "shoppers", "order_headers",
           "order_lines", "payments", "shipments", "resumes", "job_roles",
           "interview_events", "ledger_txns", "customer", "nation", "region", "events",
-          "embeddings", "lineitem", "orders", "part", "supplier"]
+          "embeddings", "lineitem", "orders", "part", "supplier", "employees", "departments",
+          "card_clients"]
 
 
 def data_root(sf: str = "sf0.01") -> str:
@@ -67,6 +68,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, float) and math.isnan(v):
         return None
+    if hasattr(v, "asDict"):  # a struct
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

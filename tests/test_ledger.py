@@ -158,11 +158,20 @@ def test_snapshot_defaults(spark, tmp_path):
 
 def test_session_ignores_events_delivered_again_after_it_closed():
     class Held:  # the part of Spark's group state that the handler uses
-        exists, get = False, None
+        exists, get, hasTimedOut, expires = False, None, False, None
 
         def update(self, value):
             self.exists, self.get = True, value
 
+        def remove(self):
+            self.exists, self.get = False, None
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+        def setTimeoutTimestamp(self, at):
+            self.expires = at
+
     # a made-up session without answers, delivered twice
     events = pd.DataFrame([(1, "start", "2024-01-01", "a"), (2, "finish", "2024-01-02", None)],
                           columns=["event_id", "kind", "received_at", "role"]).assign(
@@ -170,3 +179,29 @@ def test_session_ignores_events_delivered_again_after_it_closed():
     handle, state = sessions.session_handler({"a": []}), Held()
     first, again = (next(handle(("s",), iter([events]), state)) for _ in range(2))
     assert first["record"].tolist() == ["outcome"] and again.empty
+    assert state.get[:2] == (None, sessions.CLOSED)  # role and answers are gone
+    assert state.expires == pd.Timestamp("2024-02-01").value // 10 ** 6
+    state.hasTimedOut = True
+    assert not list(handle(("s",), iter([]), state)) and not state.exists
+
+
+def test_sessions_leave_no_state_behind(spark, tmp_path):
+    # made-up sessions: one finished, one abandoned, one unknown, and much later another one
+    def event(i, session, kind, day):
+        at = dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+        return (i, session, kind, at, at, "a", None, None, None, None)
+
+    src, work = str(tmp_path / "in"), str(tmp_path / "work")
+    days = [[event(1, "done", "start", 0), event(2, "done", "finish", 1), event(3, "left", "start", 1), event(4, "odd", "finish", 1)],
+            [event(2, "done", "finish", 2), event(1, "done", "start", 2)],  # delivered again
+            [event(5, "late", "start", 200)], [event(6, "late", "finish", 201)]]
+    for i, rows in enumerate(days):
+        spark.createDataFrame(rows, SCHEMAS["interview_events"]).coalesce(1).write.mode("append").parquet(src)
+        query = (sessions.progress(_file_stream(spark, "interview_events", src), {"a": []}).writeStream
+                 .foreachBatch(sessions.SessionSink(f"{work}/out")).option("checkpointLocation", f"{work}/_checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        held = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+        assert held == (3 if i < 2 else 1)
+    out = spark.read.parquet(f"{work}/out/outcomes")
+    assert sorted(r.session_id for r in out.collect()) == ["done", "late"]

@@ -3,9 +3,13 @@ import math
 import numpy as np
 import pytest
 
-from quarry.plans import churn, preparation, pricing, segments, text_models
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from quarry.operators import kernel, models, trees
+from quarry.plans import cards, churn, preparation, pricing, segments, text_models
 from quarry.plans import preparation_sql as q
-from conftest import assert_same_rows
+from conftest import assert_same_rows, data_root
 
 CASES = [
     (churn.customer_features, q.CUSTOMER_FEATURES_SQL),
@@ -242,3 +246,96 @@ def test_impute_by_model_beats_majority(spark, root):
     cats = {r[0] for r in spark.read.parquet(f"{root}/product_catalog.parquet")
             .select("category_id").distinct().collect() if r[0] is not None}
     assert set(out.category_id) <= cats
+
+
+def r_squared(rows):
+    return 1 - ((rows.price - rows.prediction) ** 2).sum() / ((rows.price - rows.price.mean()) ** 2).sum()
+
+
+@pytest.mark.parametrize("job", [pricing.regress_tree, pricing.regress_kernel])
+def test_price_models_beat_the_mean(spark, job):
+    root = data_root("sf0.1")
+    rows = job(spark, root).toPandas()
+    catalog = spark.read.parquet(f"{root}/product_catalog.parquet").toPandas()
+    expected = set(pricing.regress_linear(spark, root).toPandas().product_id)
+    assert set(rows.product_id) == expected and rows.product_id.is_unique and r_squared(rows) > 0.5
+    if job is pricing.regress_tree:
+        assert rows.prediction.between(float(catalog.price.min()), float(catalog.price.max())).all()
+    alike = rows.merge(catalog.assign(n=catalog.product_name.str.len()), on="product_id")
+    assert (alike.groupby(["cogs", "category_id", "n"]).prediction.nunique() == 1).all()
+
+
+def test_kernel_fit_follows_a_curve(spark):
+    rng = np.random.default_rng(4)
+    x = rng.uniform(-3, 3, 900)
+    y = np.sin(2 * x)
+    noisy = np.where(rng.random(900) < 0.05, 40.0, y)  # a few wild values, which a squared loss would follow
+    rows = spark.createDataFrame([([float(a)], float(b), i % 3) for i, (a, b) in enumerate(zip(x, noisy))],
+                                 "features array<double>, label double, fold int")
+    model, scores = kernel.fit_kernel_regression(rows, [kernel.Candidate(1.0, 0.05, g) for g in (0.001, 1.0)])
+    assert len(scores) == 2
+    fitted = kernel.fit_kernel_regression(rows, [kernel.Candidate(1.0, 0.05, 1.0)])[0]
+    assert np.abs(fitted.predict(x[:, None]) - y).mean() < 0.1
+
+
+def direct_tree(x, y, asked, depth, min_leaf):
+    """Prediction by trying every split of every column."""
+    best = None
+    for c in range(x.shape[1]):
+        for t in np.unique(x[:, c])[:-1]:
+            left = x[:, c] <= t
+            if depth and min(left.sum(), (~left).sum()) >= min_leaf:
+                error = y[left].var() * left.sum() + y[~left].var() * (~left).sum()
+                if best is None or error < best[0] - 1e-9:
+                    above = x[~left, c].min()
+                    best = error, c, (t + above) / 2
+    if best is None or best[0] > y.var() * len(y) - 1e-6:
+        return y.mean()
+    left = x[:, best[1]] <= best[2]
+    side = left if asked[best[1]] <= best[2] else ~left
+    return direct_tree(x[side], y[side], asked, depth - 1, min_leaf)
+
+
+@pytest.mark.parametrize("depth,min_leaf", [(None, 1), (None, 4), (3, 1), (0, 1)])
+def test_tree_equals_direct_search(depth, min_leaf):
+    rng = np.random.default_rng(2)
+    x, asked = rng.integers(0, 50, (120, 2)).astype(float), rng.uniform(0, 50, (40, 2))
+    y = x[:, 0] * 3 + rng.normal(size=120) + 20 * (x[:, 1] > 30)
+    if min_leaf == 1 and depth is None:  # two rows part equally well by either column
+        x, asked = x[:, :1], asked[:, :1]
+    x, first = np.unique(x, axis=0, return_index=True)
+    y = y[first]
+    got = trees.grow_and_predict(x, y, np.ones(len(x)), asked, depth, min_leaf)
+    assert got == pytest.approx([direct_tree(x, y, a, 99 if depth is None else depth, min_leaf) for a in asked])
+
+
+def test_a_tree_deeper_than_thirty_levels(spark):
+    # each value doubles the last, so the best split always cuts off the largest row alone
+    rows = spark.createDataFrame([(i, [float(i)], 2.0 ** i) for i in range(60)] * 2, "id int, features array<double>, label double")
+    for leaf_rows in (1_000, 20):  # in one task, and split by MLlib first
+        got = trees.tree_predictions(rows, rows, "id", leaf_rows=leaf_rows).toPandas()
+        assert len(got) == 120 and (got.prediction == got.label).all()
+
+
+def test_card_churn_risk(spark, root):
+    rows = cards.churn_risk(spark, root).toPandas()
+    flags = spark.read.parquet(f"{root}/card_clients.parquet").toPandas()
+    assert sorted(rows.client_id) == sorted(flags.client_id) and rows.probability.between(0, 1).all()
+    known = rows[rows.label.notna()]
+    rank, left = known.probability.rank(), known.label == 1
+    assert (rank[left].sum() - left.sum() * (left.sum() + 1) / 2) / (left.sum() * (~left).sum()) > 0.85
+
+
+def test_cross_fitting_never_shows_a_row_its_model(spark):
+    class Memory:  # stands in for an estimator: remembers which keys it was fitted on
+        def fit(self, train):
+            seen = [r.id for r in train.select("id").collect()]
+            return type("M", (), {"transform": lambda _, df: df.withColumn("probability", array_to_vector(F.array(
+                F.lit(0.0), F.col("id").isin(seen).cast("double"))))})()
+
+    df = spark.createDataFrame([(i, None if i % 5 == 0 else int(i % 4 == 0)) for i in range(100)], "id int, label int")
+    out = models.cross_fitted(df, "id", "label", Memory()).toPandas()
+    assert sorted(out.id) == list(range(100)) and (out.probability == 0).all()
+    one_kind = models.cross_fitted(df.where("label = 0 OR label IS NULL"), "id", "label", Memory()).toPandas()
+    assert (one_kind.probability == 0).all()
+    assert (models.cross_fitted(df.where("label IS NULL"), "id", "label", Memory()).toPandas().probability == 0.5).all()

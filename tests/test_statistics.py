@@ -136,3 +136,14 @@ def test_constant_and_empty_groups(spark):
     assert sorted(rows_of(stats.frequency_table(
         spark.createDataFrame([(1,), (3,), (3,)], "n int"), "n", "n", "c"))) == \
         [(1, 1), (2, 0), (3, 2)]
+
+
+def test_poisson_scores_of_any_size(spark):
+    rows = [(0, 2.0), (3, 2.0), (50, 2.0), (900, 1000.0), (1000, 1000.0), (2_000_000_000, 3.0), (1_000_000, 1_000_000.0), (4, 0.0)]
+    got = stats.poisson_scores(spark.createDataFrame(rows, "k long, lam double"), "k", F.col("lam")).collect()
+    for (k, lam), r in zip(rows, got):
+        if k <= 1000 and lam:
+            points = [math.exp(i * math.log(lam) - lam - math.lgamma(i + 1)) for i in range(3000)]
+            assert r.pmf == pytest.approx(points[k], rel=1e-9) and r.upper == pytest.approx(math.fsum(points[k:]), abs=1e-11)
+    assert (got[5].pmf, got[5].upper) == (0, 0) and got[6].upper == pytest.approx(0.5, abs=1e-3)
+    assert (got[7].pmf, got[7].upper) == (0, 0)

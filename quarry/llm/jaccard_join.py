@@ -32,7 +32,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import read_table, slices_of, staged
+from quarry.llm.common import read_table, slices_of
+from quarry.session import staged
 from quarry.llm.components import components
 
 COUNTER_BITS = 22  # shingle frequencies are kept in so many hashed counters

@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import plain_words, read_table, staged
+from quarry.llm.common import plain_words, read_table
+from quarry.session import staged
 
 BLOCK_CHARS = 32_000_000  # text of one index block, one document at least
 ITEMS = 10_000  # items answered in one pass over the documents, about

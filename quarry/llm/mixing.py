@@ -24,7 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import read_table, running_total, staged
+from quarry.llm.common import read_table
+from quarry.operators.order import running_total
+from quarry.session import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 

@@ -27,7 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import UNSPACED, read_table, staged
+from quarry.llm.common import UNSPACED, read_table
+from quarry.session import staged
 from quarry.llm.suffix_sort import deep_shallow_sort
 
 LENGTH = 400

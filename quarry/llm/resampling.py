@@ -27,7 +27,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import plain_words, read_table, running_total, slices_of, staged
+from quarry.llm.common import plain_words, read_table, slices_of
+from quarry.operators.order import running_total
+from quarry.session import staged
 
 BUCKETS = 10_000
 DICTIONARY_WORDS = 100_000  # words an automaton learns at most

@@ -25,8 +25,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import read_table, staged, trained_dictionary
-from quarry.session import work_path
+from quarry.llm.common import read_table, trained_dictionary
+from quarry.session import staged, work_path
 
 DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE_MAGIC = range(0x184D2A50, 0x184D2A60)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from quarry.llm import lexical_search, mixing, resampling
-from quarry.llm.common import running_total
+from quarry.operators.order import running_total
 
 DOCS = "doc_id long, text string, source string, score long, rank int, size string, one int"  # with clashing names
 VOCABULARY = ["the", "of", "and", "Ä", "É2", "日本語", "x", "tower", "river", "42", "Cat", "cat's", "moon-light"]

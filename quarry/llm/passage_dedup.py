@@ -156,7 +156,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, words: int = 0) ->
                 yield pd.concat(out)
 
     found = staged(docs.select("text").mapInPandas(find, "gram long, key binary, at int"), "anchors")
-    place = F.struct("key", "at")
+    place = F.xxhash64("key", "at")  # as a number, which hashes and shuffles well
     often = staged(found.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b"))
                    .filter("a <> b").select("gram"), "often")
     hits = staged(found.join(often, "gram").groupBy("key").agg(F.collect_set(F.struct("at", "gram")).alias("hits")), "hits")

@@ -13,12 +13,17 @@ reversed text to the left, are sorted as suffixes; the lengths that neighbours
 share then tell, for every start before the anchor, whether the string there
 occurs twice.
 
+Spark first merges anchors whose surroundings are equal, so a passage that
+stands in a third of all documents is sorted once.  An anchor that still has
+many different surroundings is split: starts at a like distance before it
+are compared only where the bytes that their strings must share are equal.
+
 Documents with equal texts are handled as one text that occurs several times.
+Null counts as the empty text.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
@@ -35,6 +40,7 @@ LENGTH = 400
 PASSAGE_WORDS = 51
 PASSAGE_LENGTH = 96  # 51 words and the blanks between them are 101 bytes or more
 BUCKET_ROWS = 20_000
+SPLITS = 8  # groups of distances into which a crowded anchor is split
 _WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")  # a character counts as a word where no blanks are written
 
 
@@ -61,23 +67,25 @@ def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
         low = np.minimum(low[:-step], low[step:])
         step *= 2
     low = np.minimum(low[:len(h) - width + 1], low[width - step:width - step + len(h) - width + 1])
-    new = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
-    stops = np.r_[new[1:], len(low)] + width - 1  # the hashes seen while this minimum lasts
-    found = []
-    for start, stop, value in zip(new, stops, low[new]):
-        at = start + np.flatnonzero(h[start:stop] == value)
-        found.append(at)
-    at = np.unique(np.concatenate(found))
+    # a position is an anchor if the largest of the minima of all windows around it is its own hash
+    edge = np.zeros(width - 1, dtype=np.uint64)
+    high, step = np.concatenate([edge, low, edge]), 1
+    while 2 * step <= width:
+        high = np.maximum(high[:-step], high[step:])
+        step *= 2
+    high = np.maximum(high[:len(h)], high[width - step:width - step + len(h)])
+    at = np.flatnonzero(high == h)
     return at, h[at].view(np.int64)
 
 
 def repeated_starts(group: np.ndarray, left: np.ndarray, right: np.ndarray, left_size: np.ndarray,
-                    right_size: np.ndarray, times: np.ndarray) -> np.ndarray:
+                    right_size: np.ndarray, twice: np.ndarray, nearest: np.ndarray, furthest: np.ndarray) -> np.ndarray:
     """For each anchor and each distance before it, whether the string that
     starts there occurs twice (a row of flags for each anchor).
 
-    ``left`` is reversed; sizes say how much of either side is text; ``times``
-    is how often this very surrounding occurs.
+    ``left`` is reversed; sizes say how much of either side is text; ``twice``
+    tells whether this very surrounding occurs more than once.  Only distances
+    from ``nearest`` to ``furthest`` are looked at.
     """
     n, side = left.shape
     flags = np.zeros((n, side + 1), dtype=bool)
@@ -87,9 +95,10 @@ def repeated_starts(group: np.ndarray, left: np.ndarray, right: np.ndarray, left
     reach = np.zeros((2, n), dtype=np.int64)
     for k, (order, same) in enumerate(((by_left, same_left), (by_right, same_right))):
         reach[k, order] = np.maximum(same, np.r_[same[1:], -1])
-    worth = (times > 1) | ((reach.min(axis=0) >= 0) & (reach.sum(axis=0) >= side))
+    worth = twice | ((reach.min(axis=0) >= 0) & (reach.sum(axis=0) >= side))
     for before in range(side + 1):
-        fits = worth & (left_size >= before) & (right_size >= side - before)
+        fits = (worth & (left_size >= before) & (right_size >= side - before)
+                & (nearest <= before) & (before <= furthest))
         if not fits.any():
             continue
         a, b = np.empty(n, dtype=np.int64), np.empty(n, dtype=np.int64)
@@ -97,7 +106,7 @@ def repeated_starts(group: np.ndarray, left: np.ndarray, right: np.ndarray, left
         b[by_right] = np.cumsum(same_right < side - before)
         rows = np.flatnonzero(fits)
         _, at, count = np.unique(a[rows] * (n + 1) + b[rows], return_inverse=True, return_counts=True)
-        flags[rows, before] = (count[at] > 1) | (times[rows] > 1)
+        flags[rows, before] = (count[at] > 1) | twice[rows]
     return flags
 
 
@@ -112,12 +121,13 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _around(data: bytes, at: int, length: int) -> tuple[bytes, bytes]:
-    """The text on both sides of an anchor, the left one reversed, padded to one size."""
+def _sides(data: bytes, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text on both sides of each anchor, the left one reversed, padded to one size."""
     gram = gram_of(length)
-    left = data[max(0, at - length + gram):at][::-1]
-    right = data[at + gram:at + length]
-    return left.ljust(length - gram, b"\0"), right.ljust(length - gram, b"\0")
+    side = length - gram
+    padded = np.frombuffer(b"\0" * side + data + b"\0" * side, dtype=np.uint8)
+    pieces = np.lib.stride_tricks.sliding_window_view(padded, side)
+    return pieces[at][:, ::-1], pieces[at + gram + side]
 
 
 def _long_enough(passage: bytes, words: int) -> bool:
@@ -125,101 +135,130 @@ def _long_enough(passage: bytes, words: int) -> bool:
     return len(passage) >= LENGTH or len(_WORD.findall(passage.decode("utf-8", "ignore"))) >= words
 
 
-def repeated_passages(docs: DataFrame, length: int = LENGTH, words: int = 0) -> tuple[DataFrame, DataFrame]:
+def _gathered(frames: Iterator[pd.DataFrame], rows: int = 10_000) -> Iterator[pd.DataFrame]:
+    """Small tables put together to about ``rows`` rows."""
+    held, size = [], 0
+    for frame in frames:
+        held.append(frame)
+        size += len(frame)
+        if size >= rows:
+            yield pd.concat(held)
+            held, size = [], 0
+    if held:
+        yield pd.concat(held)
+
+
+def _repeated_runs(kinds: DataFrame, side: int) -> DataFrame:
+    """Distances ``low`` to ``high`` before an anchor at which repeated strings start, per kind of surrounding."""
+    crowded = staged(kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("crowded")).filter(
+        F.col("crowded") > BUCKET_ROWS), "crowded")
+    cuts = [i * side // SPLITS for i in range(SPLITS + 1)]
+    # strings that start ``low`` to ``high`` before an anchor share this much on either side
+    pieces = F.array(*[F.when((F.col("left_size") >= low) & (F.col("right_size") >= side - high), F.struct(
+        F.xxhash64("gram", F.lit(low), F.substring("left", 1, low), F.substring("right", 1, side - high)).alias("id"),
+        F.lit(low).alias("nearest"), F.lit(high).alias("furthest"))) for low, high in zip(cuts, cuts[1:])])
+    whole = F.array(F.struct(F.col("gram").alias("id"), F.lit(0).alias("nearest"), F.lit(side).alias("furthest")))
+    dealt = kinds.join(crowded, "gram", "left").withColumn("part", F.explode(
+        F.when(F.col("crowded").isNotNull(), F.array_compact(pieces)).otherwise(whole))).select("*", "part.*").drop("part", "crowded")
+
+    def runs(part: pd.DataFrame) -> pd.DataFrame:
+        sides = [np.frombuffer(b"".join(part[c]), dtype=np.uint8).reshape(-1, side) for c in ("left", "right")]
+        flags = repeated_starts(part["id"].to_numpy(), *sides, *(
+            part[c].to_numpy() for c in ("left_size", "right_size", "twice", "nearest", "furthest")))
+        row, low = np.nonzero(np.diff(flags, axis=1, prepend=False) & flags)
+        _, high = np.nonzero(np.diff(flags, axis=1, append=False) & flags)
+        return part[["gram", "kind"]].iloc[row].assign(low=low, high=high)
+
+    split = crowded.agg(F.sum("crowded")).first()[0] or 0
+    buckets = 1 + (kinds.count() + (SPLITS - 1) * split) // BUCKET_ROWS
+    return dealt.groupBy(F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket")).applyInPandas(
+        runs, "gram long, kind long, low int, high int")
+
+
+def repeated_passages(docs: DataFrame, length: int = LENGTH, words: int = 0) -> DataFrame:
     """Find what is to go: repeated strings of ``length`` bytes.
 
     ``length`` less ``gram_of(length)`` is a multiple of eight.  Where repeated
     strings overlap or touch they are one passage; one that has fewer than
     ``words`` words and fewer than ``LENGTH`` bytes stays.
 
-    Returns the documents as ``row`` (all columns), ``key`` (SHA-256 of the
-    text) and ``n_bytes``, and per affected text ``key``, ``n_removed``,
-    ``n_spans`` and ``kept``, its remaining bytes.
+    Returns one row per document: ``row`` (all its columns), ``n_bytes``,
+    ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes (null if
+    nothing goes).
     """
     side = length - gram_of(length)  # text looked at on either side of an anchor
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = docs.select(F.struct("*").alias("row"), F.sha2(data, 256).alias("key"),
-                       F.octet_length(data).cast("long").alias("n_bytes"))
-    narrow = docs.select("doc_id", F.unhex(F.sha2(data, 256)).alias("key"), F.octet_length(data).alias("n_bytes"))
-    texts = staged(narrow.filter(F.col("n_bytes") >= length).groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")), "texts")
+    key = F.substring(F.unhex(F.sha2(data, 256)), 1, 16)  # tells texts apart
+    long_ones = docs.select("doc_id", key.alias("key"), F.octet_length(data).alias("n_bytes"), data.alias("data")).filter(
+        F.col("n_bytes") >= length)
+    texts = staged(long_ones.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"),
+                                                F.max("n_bytes").alias("n_bytes")), "texts")
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for text in batch["text"]:
-                raw = (text or "").encode("utf-8", "replace")
-                at, gram = anchors(raw, length)
-                if len(at):
-                    out.append(pd.DataFrame({"gram": gram, "key": hashlib.sha256(raw).digest(), "at": at}))
-            if out:
-                yield pd.concat(out)
-
-    found = staged(docs.select("text").mapInPandas(find, "gram long, key binary, at int"), "anchors")
+        def one(name: bytes, raw: bytes) -> pd.DataFrame:
+            at, gram = anchors(raw, length)
+            return pd.DataFrame({"gram": gram, "key": name, "at": at})
+
+        yield from _gathered(one(*row) for batch in batches for row in zip(batch["key"], batch["data"]))
+
+    found = staged(long_ones.select("key", "data").mapInPandas(find, "gram long, key binary, at int"), "anchors")
     place = F.xxhash64("key", "at")  # as a number, which hashes and shuffles well
     often = staged(found.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b"))
                    .filter("a <> b").select("gram"), "often")
-    hits = staged(found.join(often, "gram").groupBy("key").agg(F.collect_set(F.struct("at", "gram")).alias("hits")), "hits")
-    wanted = texts.join(hits, "key", "left").filter("hits is not null or copies > 1")
-    with_text = staged(docs.select("doc_id", "text", F.unhex(F.sha2(data, 256)).alias("key")).join(
-        wanted.withColumnRenamed("doc_id", "first"), "key").filter("doc_id <=> first")
-        .dropDuplicates(["key"]).select("key", "text", "copies", "hits"), "with_text")
+    hits = found.join(often, "gram").groupBy("key").agg(F.collect_set(F.struct("at", "gram")).alias("hits"))
+    wanted = staged(texts.select("key", "first").join(hits, "key"), "hits")
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text, hit in zip(batch["key"], batch["text"], batch["hits"]):
-                raw = text.encode("utf-8", "replace")
-                yield pd.DataFrame([(h["gram"], key, h["at"], len(raw), *_around(raw, h["at"], length)) for h in hit],
-                                   columns=["gram", "key", "at", "size", "left", "right"])
-
-    around = with_text.filter("hits is not null").mapInPandas(
-        surroundings, "gram long, key binary, at int, size int, left binary, right binary")
-
-    def spans(part: pd.DataFrame) -> pd.DataFrame:
-        at, size = part["at"].to_numpy(), part["size"].to_numpy()
-        surrounding = part.assign(left_size=np.minimum(at, side), right_size=np.minimum(size - at - length + side, side))
-        kinds = surrounding.groupby(["gram", "left", "right", "left_size", "right_size"], sort=False)
-        number, first = kinds.ngroup().to_numpy(), kinds.head(1)
-        matrix = [np.frombuffer(b"".join(first[c]), dtype=np.uint8).reshape(-1, side) for c in ("left", "right")]
-        flags = repeated_starts(first["gram"].to_numpy(), *matrix, first["left_size"].to_numpy(),
-                                first["right_size"].to_numpy(), np.bincount(number))
-        kind, low = np.nonzero(np.diff(flags, axis=1, prepend=False) & flags)
-        _, high = np.nonzero(np.diff(flags, axis=1, append=False) & flags)
-        runs = pd.DataFrame({"kind": kind, "low": low, "high": high})
-        out = part[["key", "at"]].assign(kind=number).merge(runs, on="kind")
-        return pd.DataFrame({"key": out["key"], "start": out["at"] - out["high"], "stop": out["at"] - out["low"] + length})
-
-    buckets = max(1, -(-hits.select(F.sum(F.size("hits"))).first()[0] // BUCKET_ROWS)) if not hits.isEmpty() else 1
-    covered = (around.groupBy(F.pmod(F.xxhash64("gram"), F.lit(buckets)).alias("bucket"))
-               .applyInPandas(spans, "key binary, start int, stop int")
-               .groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for key, text, copies, found_spans in zip(batch["key"], batch["text"], batch["copies"], batch["spans"]):
-                raw = text.encode("utf-8", "replace")
-                gone = [(0, len(raw))] if copies > 1 else _merged([(s["start"], s["stop"]) for s in found_spans])
-                gone = [(a, b) for a, b in gone if _long_enough(raw[a:b], words)]
-                if not gone:
-                    continue
-                edges = [0, *(edge for span in gone for edge in span), len(raw)]
-                kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                out.append((bytes(key).hex(), len(raw) - len(kept), len(gone), kept))
-            yield pd.DataFrame(out, columns=["key", "n_removed", "n_spans", "kept"])
-
-    changed = with_text.join(covered, "key", "left").filter("copies > 1 or spans is not null").select(
-        "key", "text", "copies", "spans").mapInPandas(cut, "key string, n_removed long, n_spans long, kept binary")
-    return rows, staged(changed, "changed")
+        def some(name: bytes, raw: bytes, at: np.ndarray, gram: np.ndarray) -> pd.DataFrame:
+            left, right = (text.tobytes() for text in _sides(raw, at, length))
+            edges = range(0, side * len(at), side)
+            return pd.DataFrame({
+                "gram": gram, "key": name, "at": at, "left": [left[i:i + side] for i in edges],
+                "right": [right[i:i + side] for i in edges], "left_size": np.minimum(at, side),
+                "right_size": np.minimum(len(raw) - at - length + side, side)})
+
+        yield from _gathered(some(name, raw, at[i:i + 10_000], gram[i:i + 10_000]) for batch in batches
+                             for name, raw, at, gram in batch.drop_duplicates("key").itertuples(index=False)
+                             for i in range(0, len(at), 10_000))
+
+    around = staged(long_ones.join(wanted, "key").filter("doc_id <=> first").select("key", "data", "hits.at", "hits.gram")
+                    .mapInPandas(surroundings, "gram long, key binary, at int, left binary, right binary, "
+                                               "left_size int, right_size int")
+                    .withColumn("kind", F.xxhash64("left", "right", "left_size", "right_size")), "around")
+    kinds = staged(around.groupBy("gram", "kind").agg(
+        (F.min(place) != F.max(place)).alias("twice"),
+        *[F.first(c).alias(c) for c in ("left", "right", "left_size", "right_size")]), "kinds")
+    runs = staged(_repeated_runs(kinds, side), "runs")
+    spans = around.select("gram", "kind", "key", "at").join(runs, ["gram", "kind"]).select(
+        "key", (F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + length).alias("stop"))
+    copied = texts.filter("copies > 1").select("key", F.lit(0).alias("start"), F.col("n_bytes").alias("stop"))
+    gone = staged(spans.union(copied).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "gone")
+
+    @F.pandas_udf("n_removed long, n_spans long, kept binary")
+    def cut(data: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
+        out = []
+        for raw, first, last in zip(data, starts, stops):
+            spans = [] if raw is None else [(a, b) for a, b in _merged(list(zip(first.tolist(), last.tolist())))
+                                            if _long_enough(raw[a:b], words)]
+            if not spans:
+                out.append((0, 0, None))
+                continue
+            edges = [0, *(edge for span in spans for edge in span), len(raw)]
+            kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            out.append((len(raw) - len(kept), len(spans), kept))
+        return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
+
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), F.octet_length(data).cast("long").alias("n_bytes"))
+    text = F.coalesce("row.text", F.lit("")).cast("binary")
+    return rows.join(gone, "key", "left").select("row", "n_bytes", cut(
+        F.when(F.col("spans").isNotNull(), text), "spans.start", "spans.stop").alias("cut")).select("row", "n_bytes", "cut.*")
 
 
 def repeated_passage_report(spark: SparkSession, root: str) -> DataFrame:
     """What each document loses to passages that occur elsewhere."""
-    rows, changed = repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
-    digests = changed.select("key", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
-    return rows.select("row.doc_id", "key", "n_bytes").join(digests, "key", "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "key").alias("kept_sha256"))
+    found = repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
+    left = F.coalesce("kept", F.coalesce("row.text", F.lit("")).cast("binary"))
+    return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(left, 256).alias("kept_sha256"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -228,13 +267,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
     Characters cut in half go as well.  ``n_chars`` is brought up to date;
     documents of which nothing is left are dropped.
     """
-    rows, changed = repeated_passages(docs, PASSAGE_LENGTH, PASSAGE_WORDS)
 
     @F.pandas_udf("string")
     def readable(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
 
-    left = rows.join(changed.select("key", readable("kept").alias("kept")), "key", "left").filter(
+    left = repeated_passages(docs, PASSAGE_LENGTH, PASSAGE_WORDS).select("row", readable("kept").alias("kept")).filter(
         "kept is null or length(trim(kept)) > 0")
     new = {"text": F.coalesce("kept", "row.text"),
            "n_chars": F.when(F.col("kept").isNotNull(), F.length("kept")).otherwise(F.col("row.n_chars"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SHALLOW_WORDS = 4  # of eight bytes, sorted by multikey steps before tries take over
+SHALLOW_WORDS = 4  # of eight bytes, sorted by multikey quicksort before tries take over
 
 
 def _trie_order(keys: list[int], bits: int) -> list[int]:
@@ -39,25 +39,48 @@ def _trie_order(keys: list[int], bits: int) -> list[int]:
     return order
 
 
+def _multikey_quicksort(group: np.ndarray, words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort rows of numbers within their groups by their first ``depth`` numbers.
+
+    Every part that isn't in order yet is split in three by one of its own
+    numbers: smaller ones, equal ones and larger ones.  Only the equal part
+    moves on to the next number.  All parts are split at the same time.
+    Returns the order and, for each place in it, whether a new part starts.
+    """
+    order = np.argsort(group, kind="stable")
+    new = np.r_[True, np.diff(group[order]) != 0][:len(group)]
+    seen = np.zeros(len(group), dtype=np.int64)  # numbers known to be equal within the part
+    while True:
+        starts = np.flatnonzero(new)
+        sizes = np.diff(np.r_[starts, len(new)])
+        unsorted = (sizes > 1) & (seen[starts] < depth)
+        if not unsorted.any():
+            return order, new
+        starts, sizes = starts[unsorted], sizes[unsorted]
+        part = np.repeat(np.arange(len(starts)), sizes)
+        at = np.arange(len(part)) + np.repeat(starts - np.r_[0, np.cumsum(sizes)[:-1]], sizes)
+        value = words[order[at], seen[at]]
+        pivot = words[order[starts + sizes // 2], seen[starts]][part]
+        third = 3 * part + (value >= pivot) + (value > pivot)
+        again = np.argsort(third, kind="stable")
+        order[at], third = order[at][again], third[again]
+        seen[at] += third % 3 == 1
+        new[at] = np.r_[True, third[1:] != third[:-1]]
+
+
 def deep_shallow_sort(group: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort rows of bytes within their groups.
 
     ``strings`` has one row of bytes per string, a multiple of eight long.
-    Multikey steps sort by eight bytes at a time and only where the bytes so
-    far are equal; groups still equal after ``SHALLOW_WORDS`` steps are
-    ordered by blind tries.  Returns the order and, for each place in it, the
-    length of the prefix shared with the string before (-1 for another group).
+    Multikey quicksort orders them by their first ``SHALLOW_WORDS`` words of
+    eight bytes; what is still equal then is ordered by blind tries.  Returns
+    the order and, for each place in it, the length of the prefix shared with
+    the string before (-1 for another group).
     """
     n, width = strings.shape
     words = np.ascontiguousarray(strings).view(">u8").astype(np.uint64)
-    order = np.argsort(group, kind="stable")
-    label = np.cumsum(np.r_[False, np.diff(group[order]) != 0]) if n else np.zeros(0, int)
-    for step in range(min(SHALLOW_WORDS, words.shape[1])):
-        again = np.lexsort([words[order, step], label])
-        order, label = order[again], label[again]
-        value = words[order, step]
-        label = np.cumsum(np.r_[False, (np.diff(label) != 0) | (value[1:] != value[:-1])])
-    starts = np.flatnonzero(np.r_[True, np.diff(label) != 0]) if n else np.zeros(0, int)
+    order, new = _multikey_quicksort(group, words, min(SHALLOW_WORDS, words.shape[1]))
+    starts = np.flatnonzero(new)
     stops = np.r_[starts[1:], n]
     for start, stop in zip(starts[stops - starts > 1], stops[stops - starts > 1]):
         rows = order[start:stop]

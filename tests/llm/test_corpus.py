@@ -60,19 +60,42 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
-def test_repeated_passages_match_direct_count(docs, empty):
-    data = [(t or "").encode() for t in TEXTS]
+def compare_with_direct_count(found, texts):
+    data = [(t or "").encode() for t in texts]
     times = Counter(d[p:p + 400] for d in data for p in range(len(d) - 399))
-    rows, changed = passage_dedup.repeated_passages(docs)
-    kept = {r["key"]: bytes(r["kept"]) for r in changed.collect()}
-    for row in rows.collect():
+    assert len(found) == len(texts)
+    for row in found:
         d = data[row["row"]["doc_id"]]
         gone = np.zeros(len(d), bool)
         for p in range(len(d) - 399):
             if times[d[p:p + 400]] > 1:
                 gone[p:p + 400] = True
-        assert kept.get(row["key"], d) == bytes(np.frombuffer(d, np.uint8)[~gone])
-    assert passage_dedup.repeated_passages(empty)[1].count() == 0
+        assert (d if row["kept"] is None else bytes(row["kept"])) == bytes(np.frombuffer(d, np.uint8)[~gone])
+        assert (row["n_bytes"], row["n_removed"]) == (len(d), gone.sum())
+        assert row["n_spans"] == np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1)
+
+
+def test_repeated_passages_match_direct_count(docs, empty):
+    compare_with_direct_count(passage_dedup.repeated_passages(docs).collect(), TEXTS)
+    assert passage_dedup.repeated_passages(empty).count() == 0
+
+
+def test_a_crowded_anchor_is_split_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "BUCKET_ROWS", 5)
+    line = words(50, 50)  # 299 bytes, which go only where what is around them repeats as well
+    texts = [f"{words(60, 51 + i % 7)[9 * i:]} {line} {words(60, 61 + i % 5)[:150 + 7 * i]}" for i in range(30)]
+    texts += [" ".join([line] * 5), "-" * 3000, words(70, 70)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compare_with_direct_count(passage_dedup.repeated_passages(docs).collect(), texts)
+
+
+def test_anchors_are_the_smallest_hashes_of_their_windows():
+    data = words(300, 80).encode() + b"-" * 700
+    at, h = passage_dedup.anchors(data[:900] + data, 96)
+    span = 96 - passage_dedup.gram_of(96)
+    assert np.diff(np.r_[0, at]).max() <= span + 1  # every string of 96 bytes holds one
+    places = {bytes((data[:900] + data)[p:p + 96 - span]): v for p, v in zip(at, h)}
+    assert len(places) == len(set(h)) and {900 + p for p in at[(at > 100) & (at < 700)]} <= set(at)
 
 
 def test_dropping_passages_keeps_columns(spark, docs):
@@ -225,7 +248,15 @@ def test_winnowing_keeps_the_smallest_of_each_window(spark):
     assert len(set(row["h"])) < len(row["h"])  # the repeated half is found again
 
 
-def test_license_scan(spark, empty):
+@pytest.fixture(params=["true", "false"])
+def ansi(spark, request):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_license_scan(spark, empty, ansi):
     texts = {1: "CC BY-NC 4.0. cc-by; All rights\nreserved", 2: "GNU General Public License version 3",
              3: "SPDX-License-Identifier: MIT", 4: None, 5: "blind accomplices", 6: "éall rights reserved"}
     found = by_id(license_scan.scan(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))

@@ -106,13 +106,14 @@ def scan(docs: DataFrame, found: list[Rule] | None = None) -> DataFrame:
     hits = gated.select("doc_id", "n_words", F.when(F.size("held") > 0, let(
         F.translate("text", UPPER, LOWER), lambda low: F.struct(
             places(low).alias("base"), ranks(low).alias("ranks")))).alias("hit"))
-    base, ruled = F.col("hit.base"), F.col("hit.ranks")
+    ruled = F.col("hit.ranks")
+    base = F.coalesce("hit.base", F.array().cast("array<struct<at:int,label:string>>"))  # a null array may have size -1
     at = F.transform(base, lambda b: b["at"])
-    base_labels = F.coalesce(F.transform(base, lambda b: b["label"]), F.array().cast("array<string>"))
+    base_labels = F.transform(base, lambda b: b["label"])
     rule_labels = F.coalesce(F.transform(ruled, lambda r: F.get(labels, r)), F.array().cast("array<string>"))
     sure = F.array_max(F.transform(ruled, lambda r: F.get(weights, r)))
     return hits.select(
-        "doc_id", "n_words", F.coalesce(F.size(base), F.lit(0)).cast("long").alias("n_base"),
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
         F.array_min(at).cast("long").alias("first_word"), F.array_max(at).cast("long").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(base_labels)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(base_labels, rule_labels)), ",").alias("labels"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quarry.llm.common import fold_of, labelled_texts, read_table, trained_dictionary
 
 SAMPLE_ROWS = 12_000  # labelled texts the model is fitted on, at most
+LEAST_GOOD = 200  # good texts for the dictionary, however few bad ones there are
 LEVEL = 3
 KEEP_FROM = 0.3
 
@@ -67,6 +68,10 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, sample_rows: int = SA
     """Fit on at most ``sample_rows`` labelled texts for which ``learn`` holds.
 
     Every second text of a class trains its dictionary, the others the curve.
+    Good texts are many, so their dictionary is trained on at most as many as
+    there are bad ones (``LEAST_GOOD`` at least), for two dictionaries of like
+    coverage.  With too few texts to train on, the texts themselves serve as
+    the dictionary.
     Without labels of both classes every text scores the share of good ones
     (one half without any label).
     """
@@ -78,7 +83,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, sample_rows: int = SA
     if not bad or not good:
         share = (len(good) + 1) / (len(texts) + 2)
         return CompressionModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0))
-    most = max(200, len(bad))  # dictionaries of like amounts of text
+    most = max(LEAST_GOOD, len(bad))  # dictionaries of like amounts of text
     learned = trained_dictionary(bad[::2]), trained_dictionary(good[::2][:most])
     rest = bad[1::2] + good[1::2]
     x = differences(rest, *learned)

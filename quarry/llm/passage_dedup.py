@@ -110,15 +110,15 @@ def repeated_starts(group: np.ndarray, left: np.ndarray, right: np.ndarray, left
     return flags
 
 
-def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Union of intervals, in order."""
-    out: list[tuple[int, int]] = []
-    for start, stop in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], stop))
-        else:
-            out.append((start, stop))
-    return out
+def _merged(starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
+    """Union of intervals, in order: those that overlap or touch become one."""
+    out = []
+    for first, last in zip(starts, stops):
+        order = np.argsort(first, kind="stable")
+        first, reach = first[order], np.maximum.accumulate(last[order])
+        new = np.flatnonzero(np.r_[True, first[1:] > reach[:-1]])
+        out.append((first[new], reach[np.r_[new[1:] - 1, len(reach) - 1]]))
+    return pd.DataFrame(out, columns=["starts", "stops"])
 
 
 def _sides(data: bytes, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -232,14 +232,15 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, words: int = 0) ->
     spans = around.select("gram", "kind", "key", "at").join(runs, ["gram", "kind"]).select(
         "key", (F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + length).alias("stop"))
     copied = texts.filter("copies > 1").select("key", F.lit(0).alias("start"), F.col("n_bytes").alias("stop"))
-    gone = staged(spans.union(copied).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "gone")
+    merged = F.pandas_udf(_merged, "starts array<int>, stops array<int>")
+    gone = staged(spans.union(copied).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")).select(
+        "key", merged("spans.start", "spans.stop").alias("spans")), "gone")  # small, so that texts may stay where they are
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def cut(data: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
         out = []
         for raw, first, last in zip(data, starts, stops):
-            spans = [] if raw is None else [(a, b) for a, b in _merged(list(zip(first.tolist(), last.tolist())))
-                                            if _long_enough(raw[a:b], words)]
+            spans = [] if raw is None else [(a, b) for a, b in zip(first, last) if _long_enough(raw[a:b], words)]
             if not spans:
                 out.append((0, 0, None))
                 continue
@@ -251,7 +252,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, words: int = 0) ->
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"), F.octet_length(data).cast("long").alias("n_bytes"))
     text = F.coalesce("row.text", F.lit("")).cast("binary")
     return rows.join(gone, "key", "left").select("row", "n_bytes", cut(
-        F.when(F.col("spans").isNotNull(), text), "spans.start", "spans.stop").alias("cut")).select("row", "n_bytes", "cut.*")
+        F.when(F.col("spans").isNotNull(), text), "spans.starts", "spans.stops").alias("cut")).select("row", "n_bytes", "cut.*")
 
 
 def repeated_passage_report(spark: SparkSession, root: str) -> DataFrame:

@@ -175,12 +175,13 @@ def _repeated_runs(kinds: DataFrame, side: int) -> DataFrame:
         runs, "gram long, kind long, low int, high int")
 
 
-def repeated_passages(docs: DataFrame, length: int = LENGTH, words: int = 0) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = LENGTH, words: int = 0, readable: bool = False) -> DataFrame:
     """Find what is to go: repeated strings of ``length`` bytes.
 
     ``length`` less ``gram_of(length)`` is a multiple of eight.  Where repeated
     strings overlap or touch they are one passage; one that has fewer than
-    ``words`` words and fewer than ``LENGTH`` bytes stays.
+    ``words`` words and fewer than ``LENGTH`` bytes stays.  With ``readable``,
+    characters of which only a part is left go as well.
 
     Returns one row per document: ``row`` (all its columns), ``n_bytes``,
     ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes (null if
@@ -246,6 +247,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, words: int = 0) ->
                 continue
             edges = [0, *(edge for span in spans for edge in span), len(raw)]
             kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            if readable:
+                kept = kept.decode("utf-8", "ignore").encode()
             out.append((len(raw) - len(kept), len(spans), kept))
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
@@ -268,13 +271,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
     Characters cut in half go as well.  ``n_chars`` is brought up to date;
     documents of which nothing is left are dropped.
     """
-
-    @F.pandas_udf("string")
-    def readable(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
-
-    left = repeated_passages(docs, PASSAGE_LENGTH, PASSAGE_WORDS).select("row", readable("kept").alias("kept")).filter(
-        "kept is null or length(trim(kept)) > 0")
+    left = repeated_passages(docs, PASSAGE_LENGTH, PASSAGE_WORDS, readable=True).select(
+        "row", F.col("kept").cast("string").alias("kept")).filter("kept is null or length(trim(kept)) > 0")
     new = {"text": F.coalesce("kept", "row.text"),
            "n_chars": F.when(F.col("kept").isNotNull(), F.length("kept")).otherwise(F.col("row.n_chars"))
            if "n_chars" in docs.columns else None}

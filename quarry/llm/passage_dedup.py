@@ -254,7 +254,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, words: int = 0, rea
 
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"), F.octet_length(data).cast("long").alias("n_bytes"))
     text = F.coalesce("row.text", F.lit("")).cast("binary")
-    return rows.join(gone, "key", "left").select("row", "n_bytes", cut(
+    once = cut.asNondeterministic()  # else a filter on the result would cut every text a second time
+    return rows.join(gone, "key", "left").select("row", "n_bytes", once(
         F.when(F.col("spans").isNotNull(), text), "spans.starts", "spans.stops").alias("cut")).select("row", "n_bytes", "cut.*")
 
 

@@ -168,6 +168,16 @@ def test_kmeans_fixed_point(seg):
     assert wcss == pytest.approx(d[np.arange(len(x)), lab].sum())
 
 
+def test_assignment_grows_with_the_number_of_centers_only(spark):
+    df = spark.createDataFrame([(0, [0.1, 5.0]), (1, [6.6, 5.0]), (2, [2.5, 5.0])], "id int, features array<double>")
+    sizes = []
+    for k in (5, 10):
+        found = segments._assign(df, np.array([[float(i), 5.0] for i in range(k)]))
+        sizes.append(len(found._jdf.queryExecution().optimizedPlan().toString()))
+        assert [r.cluster for r in found.orderBy("id").collect()] == [0, min(7, k - 1), 2]  # a tie goes to the smaller
+    assert sizes[1] < 3 * sizes[0]
+
+
 def test_silhouette_against_brute_force(seg):
     df, _, _ = seg
     x = np.array(df.features.tolist())

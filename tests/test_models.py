@@ -236,6 +236,11 @@ def test_leaderboards(spark, root):
     assert set(loss.split) == {"train", "test"} and (loss.log_loss > 0).all()
 
 
+def test_word_vectors_train_on_all_cores_for_many_documents(spark):
+    assert text_models.training_tasks(spark.range(100)) == 4
+    assert text_models.training_tasks(spark.range(1_000_000)) == spark.sparkContext.defaultParallelism == 8
+
+
 def test_text_models(spark, root):
     emb = text_models.text_embedding_table(spark, root).toPandas().set_index("id")
     assert all(v == 0 for v in emb.loc[0].vector) and all(len(v) == 100 for v in emb.vector)

@@ -20,5 +20,4 @@ def test_tasks_of_line_reports_do_not_grow_with_the_table(spark):
         F.col("id").alias("order_item_id"), (F.col("id") / 4).cast("long").alias("order_id"),
         (F.col("id") % 7).alias("product_id"), F.lit(1).alias("quantity"), F.lit(2).cast("decimal(12,2)").alias("price_per_unit"))
     headers = spark.createDataFrame([], "order_id long, order_date date, customer_id long, seller_id long, order_status string")
-    for report in (sales_lines(lines, headers),):
-        assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in sales_lines(lines, headers)._jdf.queryExecution().executedPlan().toString()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import norm_key
 from quarry.plans.sales import REVENUE, sales_lines
+from quarry.session import spread_by, staged
 from quarry.sources.tables import Tables
 
 TREND_AS_OF = dt.date(2026, 4, 1)
@@ -20,17 +21,18 @@ def bought_together(order_lines: DataFrame, k: int = 3) -> DataFrame:
     """For each product, the ``k`` others found most often in the same orders.
 
     An order becomes one sorted set of products, and each pair of the set is
-    counted once, smaller id first, before the first shuffle of pairs.  A best
-    seller is thus spread over its companions; only the best ``k`` of each task
+    counted once, smaller id first.  Pairs are dealt over tasks by both ids, so
+    a best seller is spread over its companions and a task's counts stay small
+    however many different pairs there are; only the best ``k`` of each task
     reach the final ranking.
     """
-    lines = order_lines.select("order_id", "product_id").dropna()
-    baskets = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("held"))
+    lines = spread_by(order_lines.select("order_id", "product_id").dropna(), "order_id")
+    baskets = staged(lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("held")), "baskets")
     orders = baskets.select(F.explode("held").alias("product_id")).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_orders"))
     rest = F.expr("slice(held, place + 2, size(held))")
-    pairs = (baskets.select("held", F.posexplode("held").alias("place", "a")).select("a", F.explode(rest).alias("b"))
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_together")))
+    pairs = baskets.select("held", F.posexplode("held").alias("place", "a")).select("a", F.explode(rest).alias("b"))
+    pairs = spread_by(pairs, ["a", "b"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_together"))
     both = F.inline(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("companion_id")),
                             F.struct(F.col("b").alias("product_id"), F.col("a").alias("companion_id"))))
     best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from quarry.plans.orders import bought_together
 from quarry.plans.sales import sales_lines
 from quarry.session import right_size, spread_by
 
@@ -27,3 +28,8 @@ def test_learners_use_all_cores_on_a_table_of_medium_size(spark):
     cores = spark.sparkContext.defaultParallelism
     assert right_size(spark.range(0, 14_000, 1, cores + 2)).rdd.getNumPartitions() == 1
     assert right_size(spark.range(0, 15_000 * cores, 1, cores + 2)).rdd.getNumPartitions() == cores
+
+
+def test_tasks_that_count_product_pairs_do_not_grow_with_the_pairs(spark):
+    lines = spark.range(8_000_000).select((F.col("id") / 4).cast("long").alias("order_id"), F.col("id").alias("product_id"))
+    assert "REPARTITION_BY_NUM" in bought_together(lines)._jdf.queryExecution().executedPlan().toString()

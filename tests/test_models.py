@@ -241,6 +241,23 @@ def test_word_vectors_train_on_all_cores_for_many_documents(spark):
     assert text_models.training_tasks(spark.range(1_000_000)) == spark.sparkContext.defaultParallelism == 8
 
 
+def test_word_vectors_count_every_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(text_models, "PIECE", 4)  # so that these short texts are cut
+    texts = [list("abcabdeabcaab"), list("ba"), ["c"], [], None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, tokens array<string>")
+    expected = {}
+    for words in filter(None, texts):
+        for i, token in enumerate(words):
+            for between, context in enumerate(words[i + 1:i + 4]):
+                expected[token, context] = expected.get((token, context), 0) + 3 - between
+    assert {(r.token, r.context): r.weight for r in text_models.pair_weights(docs, 3).collect()} == expected
+
+    first, again = ({r.token: r.vector for r in text_models.word_vectors(docs, size=6).collect()} for _ in range(2))
+    assert set(first) == set("abc") and {len(v) for v in first.values()} == {6}
+    for token, vector in first.items():
+        np.testing.assert_allclose(vector, again[token], atol=1e-5)
+
+
 def test_text_models(spark, root):
     emb = text_models.text_embedding_table(spark, root).toPandas().set_index("id")
     assert all(v == 0 for v in emb.loc[0].vector) and all(len(v) == 100 for v in emb.vector)

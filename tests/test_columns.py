@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from quarry.functions import columns as c
+from quarry.functions.text import contains_any, evaluated_once
 from quarry.operators import relational as rel
 
 
@@ -84,3 +85,11 @@ def test_relational_helpers(spark):
     assert "salary" in bf.columns and bf.first().yearly == 1200.0
     shares = {r.dept: r.pct for r in rel.share_of_total(emp, ["dept"], "pay", 310.0).collect()}
     assert abs(shares[10] - 180 / 3.1) < 1e-9
+
+
+def test_value_named_several_times_is_computed_once(spark):
+    twice = evaluated_once(F.rand(), lambda x: F.when(x > 0.5, x - x).otherwise(F.sqrt(x) * F.sqrt(x) - x))
+    found = spark.range(200).select(twice.alias("d")).agg(F.max(F.abs("d")).alias("d")).first()
+    assert found.d < 1e-12
+    words = spark.createDataFrame([("SQL and Go",), ("",), (None,)], "t string")
+    assert [r[0] for r in words.select(contains_any(F.lower("t"), ["go", "sql", "rust"])).collect()] == [["go", "sql"], [], []]

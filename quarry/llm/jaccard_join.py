@@ -13,10 +13,11 @@ for each hash value, flipped by every element that has it.  Sketches differ in
 no more bits than the sets differ in elements, so too many bits rule a pair
 out for certain.  What is left is verified on the whole sets.
 
-Documents with equal sets count as one, so copies are never paired.  Groups
-of near copies are first linked in chains of neighbours, ordered by size;
-all other pairs of a group are looked at only where the chains leave its
-members unconnected, so every pair that could join two components is verified.
+Documents with equal sets count as one, so copies are never paired.  In a group
+of near copies each document is first compared with the most typical one, the
+one whose shingles most others share.  All other pairs are looked at only where
+that leaves members of a group unconnected, so every pair that could join two
+components is verified.
 
 Texts without words are empty sets and are linked with nothing.
 """
@@ -166,6 +167,20 @@ def _documents_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         describe, "doc_id long, text_hash long, n long, set_id binary, prefix array<long>, shared int, sketch array<long>")
 
 
+def _probably_in(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose ``keys`` are in ``wanted``, and about one in sixteen of the others.
+
+    A join that follows then moves few texts.  Every task gets two bytes for each wanted row.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(16 * wanted.count() + 1))
+    marks = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "bucket").filter(
+        F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar enough.
 
@@ -187,13 +202,12 @@ def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, width: int
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    # written, so that Spark knows the size and moves no text if the members fit a broadcast
     members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = staged(distinct.join(members, "id", "left_semi").select(
         "id", "set_id", F.coalesce("first.doc_id", F.lit(MISSING)).alias("doc_id"), "first.text_hash"), "wanted")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING)).alias("doc_id"),
                         F.xxhash64("text").alias("text_hash"), "text")
-    sets = staged(texts.join(wanted, ["doc_id", "text_hash"]).select("id", "set_id", "text").mapInPandas(
+    sets = staged(_probably_in(texts, wanted, ["doc_id", "text_hash"]).join(wanted, ["doc_id", "text_hash"]).select("id", "set_id", "text").mapInPandas(
         whole, "id long, found binary"), "whole")
     left = sets.select(F.col("id").alias("a"), F.col("found").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("found").alias("right"))
@@ -212,24 +226,24 @@ def linked_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, D
         F.first("n").alias("n"), F.first("prefix").alias("prefix"),
         F.first("shared").alias("shared"), F.first("sketch").alias("sketch")).withColumn("id", F.monotonically_increasing_id()), "distinct")
 
-    by_token = Window.partitionBy("token").orderBy("n", "id")
+    holders = F.count(F.lit(1)).over(Window.partitionBy("token"))
     shared = staged(first.select("id", "n", "shared", F.explode("prefix").alias("token"))
-                    .withColumn("before", F.lag("id").over(by_token)).withColumn("after", F.lead("id").over(by_token))
-                    .filter("before is not null or after is not null").drop("before", "after"), "shared")
+                    .withColumn("holders", holders).filter("holders > 1"), "shared")
 
     # only documents that share enough of their prefix with others
     enough = F.least(F.lit(LEAST_SHARED), "shared")
-    able = shared.groupBy("id").agg(F.count(F.lit(1)).alias("common"), F.first(enough).alias("enough")).filter(
-        "common >= enough").select("id")
-    shared = staged(shared.join(first.join(able, "id", "left_semi").select("id", "sketch"), "id"), "able")
+    able = shared.groupBy("id").agg(F.count(F.lit(1)).alias("common"), F.first(enough).alias("enough"),
+                                    F.sum("holders").alias("typical")).filter("common >= enough")
+    shared = staged(shared.drop("holders").join(first.select("id", "sketch").join(able.select("id", "typical"), "id"), "id"), "able")
 
     row = F.struct("id", "n", "sketch")
-    chained = shared.select("token", "shared", row.alias("x"), F.lead(row).over(by_token).alias("y")).filter(
-        _may_link(F.col("x"), F.col("y"), percent))
-    chains = staged(chained.groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-                    .agg(F.count(F.lit(1)).alias("common"), F.first(enough).alias("enough"))
-                    .filter("common >= enough or common > 1").select("a", "b"), "chains")
-    links = staged(_verified(chains, first, docs, width, percent), "links")
+    most_typical = F.first(row).over(Window.partitionBy("token").orderBy(F.desc("typical"), "id"))
+    compared = shared.select("token", "shared", row.alias("x"), most_typical.alias("y")).filter(
+        (F.col("x.id") != F.col("y.id")) & _may_link(F.col("x"), F.col("y"), percent))
+    near = staged(compared.groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+                  .agg(F.count(F.lit(1)).alias("common"), F.first(enough).alias("enough"))
+                  .filter("common >= enough or common > 1").select("a", "b"), "near")
+    links = staged(_verified(near, first, docs, width, percent), "links")
     grouped = components(links)
 
     # all other pairs, where a shingle still stands in several components
@@ -243,7 +257,7 @@ def linked_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, D
             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
             .agg(F.count(F.lit(1)).alias("common"), F.first(F.least("x.shared", "y.shared")).alias("needed"))
             .filter("common >= needed").select("a", "b"))
-    rest = staged(rest.join(chains, ["a", "b"], "left_anti"), "rest")
+    rest = staged(rest.join(near, ["a", "b"], "left_anti"), "rest")
     more = staged(_verified(rest, first, docs, width, percent), "links")
     final = grouped if more.isEmpty() else components(links.union(more))
 

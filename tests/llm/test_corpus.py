@@ -60,6 +60,31 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_a_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    base, rng, texts = words(300, 90).split(), np.random.default_rng(91), []
+    for i in range(150):  # copies of one text with 0 to 9 words replaced
+        copy = list(base)
+        for at in rng.choice(300, i % 10, replace=False) if i else []:
+            copy[at] = f"other{i}x{at}"
+        texts.append(" ".join(copy))
+    compared, verified = [], jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(jaccard_join.near_duplicates(docs, width=3, percent=90))
+    similar = [i for i in range(150) if i % 10 <= 5]
+    assert {found[i]["component_id"] for i in similar} == {0}
+    assert sum(compared) < len(texts), compared
+
+
+def test_a_filter_before_a_join_keeps_all_wanted_rows(spark):
+    rows = spark.range(100_000).select((F.col("id") - 500).alias("a"), F.lit("x").alias("b"))
+    wanted = rows.filter("a % 50 = 0")
+    left = jaccard_join._probably_in(rows, wanted, ["a", "b"])
+    assert left.columns == ["a", "b"]
+    assert left.join(wanted, ["a", "b"]).count() == 2_000 and left.count() < 12_000
+    assert jaccard_join._probably_in(rows, wanted.filter("a is null"), ["a", "b"]).count() == 0
+
+
 def compare_with_direct_count(found, texts):
     data = [(t or "").encode() for t in texts]
     times = Counter(d[p:p + 400] for d in data for p in range(len(d) - 399))
